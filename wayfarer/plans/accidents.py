@@ -29,14 +29,14 @@ CLEAN_COLUMNS = ["report_id", "Month_Ending", "Segment", "City", "Product", "Mil
 
 # -- cleaning ---------------------------------------------------------------------------------
 
-def parse_accidents(raw: DataFrame) -> DataFrame:
+def parse_accidents(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed reports, one per report id, with ``rate`` and ``reason`` (the first rule broken, or NULL).
 
     Rules, in order: ``miles`` (missing, unparseable or not positive), ``accidents`` (missing,
     NaN or negative), ``month``, ``segment``, ``city``, ``product`` (labels that do not parse),
     ``rate`` (at or above the cap).
     """
-    r = raw.dropDuplicates(["report_id"])
+    r = raw.dropDuplicates(["report_id"]) if dedupe else raw
     typed = r.select(
         "report_id",
         parse_date("Month_Ending").alias("Month_Ending"),
