@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import nan_to_null, scale
 from wayfarer.functions.geocode import is_region_result, parse_response, response_problem, result_region
 from wayfarer.operators.joins import bounded_broadcast
-from wayfarer.operators.quantiles import approx_quantile_row, exact_quantiles, quantile_row
+from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
 from wayfarer.operators.spatial import assign_region
 from wayfarer.sources import load_table, write_csv, write_table
 
@@ -255,9 +255,14 @@ def state_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_breaks(values: DataFrame, col: str, probs=CLASS_BREAKS) -> DataFrame:
-    """Break values at ``probs`` (linear interpolation): ``p, break_value``."""
-    q = exact_quantiles(values, col, list(probs))
-    return q.select("p", F.col("value").alias("break_value"))
+    """Break values at ``probs`` (linear interpolation): ``p, break_value``.
+
+    ``values`` has one row per region - bounded by the boundary table, not by the point data -
+    so Spark's in-memory ``percentile`` is the right tool here.
+    """
+    q = values.agg(F.percentile(F.col(col), [float(p) for p in probs]).alias("_q"))
+    return q.select(F.posexplode("_q").alias("_i", "break_value")).select(
+        F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "break_value")
 
 
 def _map_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,9 +281,8 @@ def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region with widgets: code, total in millions and colour class 0..6 (left-closed bins,
     the last including the maximum)."""
     vals = _map_values(spark, data_dir)
-    q = exact_quantiles(vals, "total_millions", list(CLASS_BREAKS))
-    inner = q.where((F.col("p_index") >= 1) & (F.col("p_index") <= len(CLASS_BREAKS) - 2))
-    b = inner.agg(F.collect_list("value").alias("_b"))
+    inner = [float(p) for p in CLASS_BREAKS[1:-1]]
+    b = vals.agg(F.percentile(F.col("total_millions"), inner).alias("_b"))
     j = vals.withColumn("_k", F.lit(0)).join(F.broadcast(b.withColumn("_k", F.lit(0))), "_k")
     cls = F.size(F.filter(F.col("_b"), lambda v: v <= F.col("total_millions")))
     return j.select("state", "code", "total_millions", cls.cast("int").alias("class"))
