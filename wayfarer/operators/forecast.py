@@ -76,8 +76,6 @@ def forecast_next(series: DataFrame, keys: Sequence[str], period: str, value: st
         *keys, F.col("forecast").alias("predicted_rate"))
     nxt = series.groupBy(*keys).agg(F.last_day(F.add_months(F.max(period), 1)).alias(period))
     if not keys:
-        # One series: both sides are single rows, joined on a constant key.
-        one = nxt.withColumn("_series", F.lit(0))
-        f = fit.withColumn("_series", F.lit(0))
-        return one.join(F.broadcast(f), "_series", "left").select(period, "predicted_rate")
+        # One series: both sides are single rows; the forecast is a scalar subquery.
+        return nxt.select(period, fit.select("predicted_rate").scalar().alias("predicted_rate"))
     return nxt.join(fit, keys, "left").select(*keys, period, "predicted_rate")

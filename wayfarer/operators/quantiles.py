@@ -37,22 +37,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     probs = [float(p) for p in probs]
     k = len(probs)
     by = list(by)
-    keys = by if by else ["_g"]
     base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
-        base = base.withColumn("_g", F.lit(0))
     eps = 2.0 / accuracy
     sketch_p = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    stats = base.groupBy(*keys).agg(
+    stats = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", sketch_p, accuracy).alias("_br"),
     )
-    stats = _small_side(stats, grouped=bool(by))
-
-    counted = base.join(stats, keys, "inner").groupBy(*keys).agg(
-        F.first("_n").alias("_n"), F.first("_br").alias("_br"),
-        *[F.count_if(F.col("_v") < F.col("_br")[i]).alias(f"_below{i}") for i in range(k)],
-        *[F.count_if(F.col("_v") <= F.col("_br")[k + i]).alias(f"_upto{i}") for i in range(k)],
+    # Globally the statistics are one row, read through scalar subqueries; per group they are
+    # joined on the group keys.
+    if by:
+        stats = _small_side(stats)
+        with_stats = base.join(stats, by, "inner")
+        n_col, br_col = F.first("_n"), F.first("_br")
+    else:
+        with_stats = base
+        n_col = stats.select("_n").scalar()
+        br_col = stats.select("_br").scalar()
+    br = F.col("_br") if by else br_col
+    counted = with_stats.groupBy(*by).agg(
+        n_col.alias("_n"), (F.first("_br") if by else F.first(br_col)).alias("_br"),
+        *[F.count_if(F.col("_v") < br[i]).alias(f"_below{i}") for i in range(k)],
+        *[F.count_if(F.col("_v") <= br[k + i]).alias(f"_upto{i}") for i in range(k)],
     )
     bounds_cols = []
     for i, p in enumerate(probs):
@@ -66,18 +72,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
             F.when(hi_ok, F.col("_br")[k + i]).alias("hi"),
             F.when(lo_ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias("skip"),
         ))
-    bounds = counted.select(*keys, F.array(*bounds_cols).alias("_b"))
-    bounds = _small_side(bounds, grouped=bool(by))
+    bounds = counted.where(F.col("_n") > 0).select(*by, F.array(*bounds_cols).alias("_b"))
 
     def inside(b):
         return (b["lo"].isNull() | (F.col("_v") >= b["lo"])) & (b["hi"].isNull() | (F.col("_v") <= b["hi"]))
 
-    cand = base.join(bounds, keys, "inner").select(
-        *keys, "_v", F.explode(F.filter(F.col("_b"), inside)).alias("_t"))
-    w = Window.partitionBy(*keys, F.col("_t.i")).orderBy("_v")
+    if by:
+        src = base.join(_small_side(bounds), by, "inner")
+    else:
+        src = base.withColumn("_b", F.coalesce(bounds.select("_b").scalar(),
+                                               F.array().cast(bounds.schema["_b"].dataType)))
+    cand = src.select(*by, "_v", F.explode(F.filter(F.col("_b"), inside)).alias("_t"))
+    w = Window.partitionBy(*by, F.col("_t.i")).orderBy("_v")
     cand = cand.withColumn("_rank", F.col("_t.skip") + F.row_number().over(w) - 1)
     picked = cand.where((F.col("_rank") == F.col("_t.klo")) | (F.col("_rank") == F.col("_t.khi")))
-    res = picked.groupBy(*keys, F.col("_t.i").alias("p_index")).agg(
+    res = picked.groupBy(*by, F.col("_t.i").alias("p_index")).agg(
         F.first("_t.p").alias("p"), F.first("_t.pos").alias("_pos"), F.first("_t.klo").alias("_klo"),
         F.max(F.when(F.col("_rank") == F.col("_t.klo"), F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_rank") == F.col("_t.khi"), F.col("_v"))).alias("_vhi"),
@@ -102,11 +111,9 @@ def approx_quantile_row(df: DataFrame, value: str, probs: Sequence[float], names
     return q.select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _small_side(stats: DataFrame, grouped: bool) -> DataFrame:
-    """Per-group statistics: one row globally (always broadcast); per group, materialised once in
-    the checkpoint folder and broadcast only if the group count is proven small."""
-    if not grouped:
-        return F.broadcast(stats)
+def _small_side(stats: DataFrame) -> DataFrame:
+    """Per-group statistics, materialised once in the checkpoint folder and broadcast only if
+    the group count is proven small."""
     checkpoint_root(stats.sparkSession)
     stats = stats.checkpoint(eager=True)
     return bounded_broadcast(stats, MAX_BROADCAST_GROUPS)

@@ -262,10 +262,9 @@ def accident_model_r2(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     test = predict(fit, split.where(~F.col("in_training")), "features")
     score = r2_frame(test, "label", "predicted").select(F.col("n").alias("n_test"), "r2")
     n_train = split.agg(F.count_if("in_training").alias("n_train"))
-    # Both sides are single-row aggregates, joined on a constant key.
-    x = n_train.withColumn("_k", F.lit(0))
-    y = score.withColumn("_k", F.lit(0))
-    return x.join(F.broadcast(y), "_k").select("n_train", "n_test", "r2")
+    # Both are single-row aggregates; the score is read through one scalar subquery.
+    s = score.select(F.struct("n_test", "r2").alias("_s")).scalar()
+    return n_train.select("n_train", s["n_test"].alias("n_test"), s["r2"].alias("r2"))
 
 
 def accident_ridge_cv(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,

@@ -55,8 +55,9 @@ def _summary(points: DataFrame, prefix: str, approx: bool = False) -> DataFrame:
 
 
 def _beside(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Two one-row frames side by side (joined on a constant key)."""
-    return a.withColumn("_k", F.lit(0)).join(F.broadcast(b.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    """Columns of the one-row frame ``b`` appended to ``a``, through one scalar subquery."""
+    s = b.select(F.struct(*b.columns).alias("_s")).scalar()
+    return a.select("*", *[s[c].alias(c) for c in b.columns])
 
 
 def widget_profile(spark: SparkSession, data_dir: str, sides: str = "upper", approx: bool = False) -> DataFrame:
@@ -282,8 +283,8 @@ def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the last including the maximum)."""
     vals = _map_values(spark, data_dir)
     inner = [float(p) for p in CLASS_BREAKS[1:-1]]
-    b = vals.agg(F.percentile(F.col("total_millions"), inner).alias("_b"))
-    j = vals.withColumn("_k", F.lit(0)).join(F.broadcast(b.withColumn("_k", F.lit(0))), "_k")
+    breaks = vals.agg(F.percentile(F.col("total_millions"), inner).alias("_b")).select("_b").scalar()
+    j = vals.withColumn("_b", breaks)
     cls = F.size(F.filter(F.col("_b"), lambda v: v <= F.col("total_millions")))
     return j.select("state", "code", "total_millions", cls.cast("int").alias("class"))
 
