@@ -298,6 +298,7 @@ AR_TERMS = ar_terms(AR_ORDER)
 
 
 # -- reference SQL (DuckDB dialect) -----------------------------------------------------------
+# NaN is also recognised through its text form: DuckDB's isnan misses some stored NaN values.
 
 _PARSED = """
 WITH r AS (SELECT DISTINCT * FROM accidents_raw),
@@ -313,8 +314,8 @@ p0 AS (
   FROM r),
 p AS (
   SELECT report_id, Month_Ending, Segment, City, Product,
-         CASE WHEN isnan(m0) THEN NULL ELSE m0 END AS Miles,
-         CASE WHEN isnan(a0) THEN NULL ELSE a0 END AS Reported_Accidents
+         CASE WHEN (isnan(m0) OR lower(CAST(m0 AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE m0 END AS Miles,
+         CASE WHEN (isnan(a0) OR lower(CAST(a0 AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE a0 END AS Reported_Accidents
   FROM p0),
 q AS (
   SELECT *, Reported_Accidents / Miles * 1000000 AS rate,

@@ -299,14 +299,15 @@ def region_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- reference SQL (DuckDB dialect) -----------------------------------------------------------
+# NaN is also recognised through its text form: DuckDB's isnan misses some stored NaN values.
 # Containment is stated without a grid: bounding-box candidates, then every edge of the part.
 
 _POINTS = """
-WITH pts AS (SELECT DISTINCT point_id, lng, lat, CASE WHEN isnan(widgets) THEN NULL ELSE widgets END AS widgets
+WITH pts AS (SELECT DISTINCT point_id, lng, lat, CASE WHEN (isnan(widgets) OR lower(CAST(widgets AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE widgets END AS widgets
              FROM points),
 w AS (SELECT * FROM pts WHERE widgets IS NOT NULL),
 cut AS (SELECT quantile_cont(widgets, 0.005) AS lo, quantile_cont(widgets, 0.995) AS hi FROM w),
-valid AS (SELECT * FROM pts WHERE lng IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lng) AND NOT isnan(lat)),
+valid AS (SELECT * FROM pts WHERE lng IS NOT NULL AND lat IS NOT NULL AND NOT (isnan(lng) OR lower(CAST(lng AS VARCHAR)) LIKE '%nan%') AND NOT (isnan(lat) OR lower(CAST(lat AS VARCHAR)) LIKE '%nan%')),
 kept AS (SELECT valid.* FROM valid, cut WHERE widgets <= cut.hi),
 kept_both AS (SELECT valid.* FROM valid, cut WHERE widgets <= cut.hi AND widgets >= cut.lo),
 parts AS (SELECT ordinal, name, unnest(geometry) AS rings, unnest(range(len(geometry))) AS part FROM regions),
@@ -371,13 +372,13 @@ SELECT w.point_id, w.lng, w.lat, w.widgets FROM w, cut WHERE w.widgets <= cut.hi
 INVALID_POINTS_QUARANTINE_SQL = """
 WITH pts AS (SELECT DISTINCT point_id, lng, lat, widgets FROM points)
 SELECT point_id,
-       CASE WHEN lng IS NULL OR lat IS NULL OR isnan(lng) OR isnan(lat) THEN 'coordinates'
+       CASE WHEN lng IS NULL OR lat IS NULL OR (isnan(lng) OR lower(CAST(lng AS VARCHAR)) LIKE '%nan%') OR (isnan(lat) OR lower(CAST(lat AS VARCHAR)) LIKE '%nan%') THEN 'coordinates'
             WHEN lng < -180 OR lng > 180 OR lat < -90 OR lat > 90 THEN 'range'
-            WHEN widgets IS NULL OR isnan(widgets) THEN 'widgets' END AS reason
+            WHEN widgets IS NULL OR (isnan(widgets) OR lower(CAST(widgets AS VARCHAR)) LIKE '%nan%') THEN 'widgets' END AS reason
 FROM pts
-WHERE (lng IS NULL OR lat IS NULL OR isnan(lng) OR isnan(lat))
+WHERE (lng IS NULL OR lat IS NULL OR (isnan(lng) OR lower(CAST(lng AS VARCHAR)) LIKE '%nan%') OR (isnan(lat) OR lower(CAST(lat AS VARCHAR)) LIKE '%nan%'))
    OR (lng < -180 OR lng > 180 OR lat < -90 OR lat > 90)
-   OR (widgets IS NULL OR isnan(widgets))
+   OR (widgets IS NULL OR (isnan(widgets) OR lower(CAST(widgets AS VARCHAR)) LIKE '%nan%'))
 """
 
 
@@ -421,7 +422,7 @@ WHERE response IS NULL OR NOT json_valid(response) OR json_type(response) <> 'AR
 def _geo_totals_sql(first_only: bool) -> str:
     pick = "WHERE result_index = first_index" if first_only else ""
     return """
-WITH pts AS (SELECT DISTINCT point_id, CASE WHEN isnan(widgets) THEN NULL ELSE widgets END AS widgets FROM points),
+WITH pts AS (SELECT DISTINCT point_id, CASE WHEN (isnan(widgets) OR lower(CAST(widgets AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE widgets END AS widgets FROM points),
 w AS (SELECT * FROM pts WHERE widgets IS NOT NULL),
 cut AS (SELECT quantile_cont(widgets, 0.995) AS hi FROM w),
 kept AS (SELECT w.* FROM w, cut WHERE widgets <= cut.hi),
