@@ -11,6 +11,7 @@ from wayfarer.functions.geocode import is_region_result, parse_response, respons
 from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
 from wayfarer.operators.spatial import assign_region
+from wayfarer.session import checkpoint_root
 from wayfarer.sources import load_table, write_csv, write_table
 
 TRIM_LOW, TRIM_HIGH = 0.005, 0.995
@@ -63,6 +64,9 @@ def _beside(a: DataFrame, b: DataFrame) -> DataFrame:
 def widget_profile(spark: SparkSession, data_dir: str, sides: str = "upper", approx: bool = False) -> DataFrame:
     """Mean, median and IQR of widgets before and after trimming, raw extremes and the cuts."""
     pts = distinct_points(spark, data_dir).select("widgets").where(F.col("widgets").isNotNull())
+    # Read by a dozen aggregates and subqueries: deduplicate once, into the checkpoint folder.
+    checkpoint_root(spark)
+    pts = pts.checkpoint(eager=True)
     raw = _summary(pts, "raw", approx)
     if approx:
         cuts = approx_quantile_row(pts, "widgets", [TRIM_LOW, TRIM_HIGH], ["cut_low", "cut_high"])
