@@ -40,7 +40,7 @@ def fit_one_hot(df: DataFrame, columns: Sequence[tuple[str, Column]]) -> OneHotL
 
 def one_hot(levels: OneHotLevels) -> Column:
     """``array<double>``: per block, 1.0 at the row's level and 0.0 elsewhere; an unseen level is
-    all zeros. Every level is kept (no reference level is dropped)."""
+    all zeros. Every level is kept; none is dropped as a baseline."""
     def indicator(e: Column):
         return lambda level: F.when(level == e, F.lit(1.0)).otherwise(F.lit(0.0))
 
