@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.columns import nan_to_null, scale
+from wayfarer.functions.columns import nan_to_null, scale, ts_literal
 from wayfarer.functions.geocode import is_region_result, parse_response, response_problem, result_region
 from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
@@ -212,7 +212,9 @@ def latest_responses(geocodes: DataFrame) -> DataFrame:
     One aggregate with a struct minimum, partially aggregated before the shuffle, so a point with
     many responses does not gather them in one place.
     """
-    order = F.struct((-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"),
+    # time left until a far date: smallest for the latest response, free of any session time zone
+    until = ts_literal("9999-12-31 00:00:00") - F.col("fetched_at")
+    order = F.struct(until.alias("t"),
                      F.col("response").isNull().alias("nul"), F.col("response").alias("response"))
     return geocodes.groupBy("point_id").agg(F.min(order).alias("_m")).select("point_id", F.col("_m.response").alias("response"))
 
