@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +59,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     item whose id is null counts towards ``n_hit`` only. Raises ValueError if the benchmark's text
     exceeds ``MAX_BENCHMARK_BYTES``.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    benchmark = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes of text, more than {MAX_BENCHMARK_BYTES}; join it in parts")
-    groups, names = _windows(benchmark.toPandas(), window, min_item_words)
-    counts = _shingle_counts(docs, groups)
-    index = spark.sparkContext.broadcast(([(g, _prefixes(g, counts)) for g in groups], names))
+    index = _index(docs, benchmark, item_col, item_text_col, window, min_item_words)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _words(batches):
@@ -77,11 +71,36 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     return docs.mapInArrow(search, f"doc_id {id_type}, n_words bigint, n_hit bigint, items array<string>")
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text", window: int = 10, min_item_words: int = 10) -> DataFrame:
+    """The rows of ``docs``, unchanged, in whose text ``benchmark_passages`` finds nothing.
+
+    Items of fewer than ``min_item_words`` words are not looked for: they may be everyday phrases.
+    """
+    index = _index(docs.select(F.col(text_col).alias("text")), benchmark, item_col, item_text_col, window, min_item_words)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _words(batches, text_col):
+            yield batch.filter(pa.array(_find(words.hashes, words.first, *index.value)[0] == 0))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _index(docs: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str, window: int, min_item_words: int) -> Broadcast:
+    benchmark = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark holds {size} bytes of text, more than {MAX_BENCHMARK_BYTES}; join it in parts")
+    groups, names = _windows(benchmark.toPandas(), window, min_item_words)
+    counts = _shingle_counts(docs, groups)
+    return docs.sparkSession.sparkContext.broadcast(([(g, _prefixes(g, counts)) for g in groups], names))
+
+
+def _words(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[tuple]:
     for whole in batches:
         for at in range(0, len(whole), 500):
             batch = whole.slice(at, 500)
-            yield batch, words_of(text_of(batch["text"]), LETTERS_AND_DIGITS)
+            yield batch, words_of(text_of(batch[text_col]), LETTERS_AND_DIGITS)
 
 
 def _runs(words: np.ndarray, n: int) -> np.ndarray:

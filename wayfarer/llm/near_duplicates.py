@@ -87,6 +87,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, unchanged, without near duplicates: of each group, the smallest id stays.
+
+    Rows that repeat both id and text count once. Rows with one id and different texts stay if any
+    of them is to stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, words, percent)
+    stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    special = groups.groupBy("doc_id").agg(stays.alias("_stays"), F.count("*").alias("_rows")).where("not _stays or _rows > 1")
+    special = special.withColumnRenamed("doc_id", "_id").checkpoint()
+    if special.count() <= MAX_SENT_ROWS:
+        special = F.broadcast(special)
+    marked = docs.join(special, docs[id_col].eqNullSafe(special["_id"]), "left")
+    repeated = marked.where("_stays and _rows > 1").dropDuplicates([id_col, text_col])
+    return marked.where("_rows is null").unionByName(repeated).select(*docs.columns)
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for whole in batches:
         for at in range(0, len(whole), 500):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 #: In order of precedence among spans that begin together.
 KINDS = ("assign", "access", "hex", "novel")
+MASK = "[SECRET]"
 #: Bytes a character must add at least, characters of surroundings on each side that prime the compressor.
 MIN_NOVELTY, AROUND = 0.6, 256
 
@@ -102,11 +103,25 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.mapInArrow(search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans array<struct<kind:string,start:bigint,end:bigint,novelty:double>>")
 
 
-def redact(text: str, spans: str = "spans") -> F.Column:
-    """An expression: the text with each span (overlapping ones taken together) replaced by ``[SECRET]``."""
-    step = F.aggregate(
-        spans, F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
-        lambda a, s: F.struct(
-            F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(a["out"], F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")), F.lit("[SECRET]"))).alias("out"),
-            F.greatest(a["at"], s["end"]).alias("at")))
-    return F.when(F.size(spans) == 0, F.col(text)).otherwise(F.concat(step["out"], F.substring(text, (step["at"] + 1).cast("int"), F.length(text))))
+def redact(text: str, spans: list[tuple[str, int, int, float]]) -> str:
+    """The text with MASK in place of each span; spans that overlap are taken together."""
+    out, at = [], 0
+    for _, start, end, _ in spans:
+        if start >= at:
+            out += [text[at:start], MASK]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def without_secrets(docs: DataFrame, text_col: str = "text", identifiers: str = IDENTIFIERS) -> DataFrame:
+    """All rows of ``docs``, with the credentials in their texts replaced by MASK; null texts stay null."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        novelty = _Novelty(identifiers)
+        for whole in batches:
+            at = whole.schema.get_field_index(text_col)
+            for start in range(0, len(whole), 500):
+                batch = whole.slice(start, 500)
+                texts = [t and redact(t, find_spans(t, novelty)) for t in batch[text_col].to_pylist()]
+                yield batch.set_column(at, text_col, pa.array(texts, whole.schema.field(at).type))
+
+    return docs.mapInArrow(clean, docs.schema)
