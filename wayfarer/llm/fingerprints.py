@@ -18,7 +18,7 @@ from wayfarer.session import checkpoint_root
 #: Bins, and hexadecimal digits that each takes of a fingerprint. An empty bin is all dots.
 BINS, DIGITS = 64, 4
 #: Consecutive ids that one group holds: as ids are integers, no group has more different ones.
-IDS_TOGETHER = 1024
+IDS_TOGETHER = 512
 
 
 def _uniform(h: Column, use: int) -> Column:
@@ -73,9 +73,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # The first row of each part also stands, as a guest, at the end of the part before it.
     firsts = docs.groupBy("part").agg(F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("first_id")).checkpoint()
     in_order = Window.orderBy("part")
-    hosts = firsts.select("first_id", F.coalesce(F.lag("part").over(in_order), F.max("part").over(Window.partitionBy())).alias("host"))
+    hosts = firsts.select("first_id", F.coalesce(F.lag("part").over(in_order), F.max("part").over(Window.partitionBy()), F.lit(0)).alias("host"))
     guests = docs.join(F.broadcast(hosts), F.coalesce("doc_id", F.lit(-(1 << 63))) == F.col("first_id")).select("doc_id", "text", F.col("host").alias("part"), F.lit(True).alias("guest"))
-    rows = docs.withColumn("guest", F.lit(False)).unionByName(guests).repartition("part")
+    rows = docs.withColumn("guest", F.lit(False)).unionByName(guests).repartition(max(1, firsts.count()), "part")
 
     order = Window.partitionBy("part").orderBy("guest", F.col("doc_id").asc_nulls_first(), "text")
     rows = rows.select("part", F.row_number().over(order).alias("at"), "doc_id", "guest", "text", F.coalesce(F.lead("text").over(order), F.lit("")).alias("next"))
