@@ -30,7 +30,7 @@ BITS, PROBES, PART_BYTES = 10, 5, 1 << 20
 #: Levels to a doubling of the count.
 STEPS = 2
 #: Words whose exact counts every task holds.
-MAX_FREQUENT = 1_000_000
+MAX_FREQUENT = 300_000
 #: Weight of the unigram model, in occurrences of the first word of a pair.
 PRIOR = 20.0
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -140,6 +140,20 @@ def _build_filter(grams: DataFrame) -> CountFilter:
     return CountFilter(parts)
 
 
+def _frequent(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent tokens, sorted by hash, and their counts: all from that count on from which there are at most MAX_FREQUENT."""
+    step = F.floor(8 * F.log2("n")).alias("step")
+    total, least = 0, 2**62
+    for row in tokens.groupBy(step).agg(F.count("*").alias("types"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        if (total := total + row["types"]) > MAX_FREQUENT:
+            break
+        least = row["n"]
+    table = tokens.where(F.col("n") >= least).toArrow()
+    names, counts = (table[c].to_numpy().astype(np.int64) for c in ("gram", "n"))
+    order = np.argsort(names.view(np.uint64))
+    return names.view(np.uint64)[order], counts[order]
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` holds and score all rows.
 
@@ -156,10 +170,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     grams = spark.read.parquet(f"{at}/grams")
     tokens = grams.where("not pair").select("gram", "n")
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = tokens.orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).toPandas()
-    order = np.argsort(frequent["gram"].to_numpy(np.int64).view(np.uint64))
-    known = (frequent["gram"].to_numpy(np.int64).view(np.uint64)[order], frequent["n"].to_numpy(np.int64)[order])
-    model = spark.sparkContext.broadcast((known, _build_filter(grams)))
+    model = spark.sparkContext.broadcast((_frequent(tokens), _build_filter(grams)))
     spread = np.log10(total + 0.1 * (distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
