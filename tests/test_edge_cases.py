@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import scale_dir
 from wayfarer.operators.joins import exclude_flagged
 from wayfarer.operators.quantiles import exact_quantiles, quantile_row
 from wayfarer.operators.spatial import assign_region
@@ -118,3 +119,42 @@ def test_no_python_udf_or_cartesian_in_plans(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_numbers_and_dates_are_parsed_strictly(spark):
+    from wayfarer.functions.columns import parse_date, parse_number
+
+    texts = ["12", "1,234.5", "-3", ".5", "12d", "12f", "Infinity", "NaN", "1.2.3", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t")).collect()]
+    assert got == [12.0, 1234.5, -3.0, 0.5] + [None] * 7
+    dates = ["2016-01-31", "1/31/2016", "2016-01-31 00:00:00", " 2016-01-31 ", "n/a"]
+    got = [str(r[0]) for r in spark.createDataFrame([(t,) for t in dates], "t string").select(parse_date("t")).collect()]
+    assert got == ["2016-01-31"] * 3 + ["None"] * 2
+
+
+def test_responses_are_whole_json_arrays(spark):
+    from wayfarer.functions.geocode import response_problem
+
+    good = ["[]", "[1,2]", '["a"]', "[[]]", "\n[]", '[{"types": ["x"]}]']
+    bad = ["[] trailing", "[{'types': []}]", "{}", "[1", "7", ""]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string").select(response_problem("t")).collect()]
+    assert got == [None] * len(good) + ["malformed"] * len(bad) + ["missing"]
+
+
+def test_reports_are_written(spark, tmp_path):
+    from wayfarer.plans import accidents, regions, trips
+
+    d = scale_dir("odd")
+    totals = regions.state_totals(spark, d, csv_path=str(tmp_path / "t"), rejects_to=str(tmp_path / "r")).collect()
+    [part] = (tmp_path / "t").glob("part-*.csv")
+    lines = part.read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "state,total_widgets" and len(lines) == len(totals) + 1
+    assert [r.state for r in totals] == sorted(r.state for r in totals)
+    assert set(spark.read.parquet(str(tmp_path / "r")).columns) == {"point_id", "reason"}
+    assert accidents.accident_rows_rejected(spark, d, quarantine_to=str(tmp_path / "q")).count() == spark.read.parquet(str(tmp_path / "q")).count() > 0
+    name = f"rates_{tmp_path.name}".replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/db'")
+    first = trips.cancellation_rate_table(spark, d, save_as=f"{name}.cancellation_rate")
+    assert spark.table(f"{name}.cancellation_rate").count() == first.count()
+    with pytest.raises(Exception, match="ALREADY_EXISTS|already exists"):
+        trips.cancellation_rate_table(spark, d, save_as=f"{name}.cancellation_rate")

@@ -90,3 +90,27 @@ def test_share_and_city_month_streams(spark, tmp_path):
     for c in byid.index:
         assert jan.loc[c, "average_trip_per_driver"] == pytest.approx(byid.loc[c, "average_trip_per_driver"])
     assert os.path.isdir(str(tmp_path / "w2" / "checkpoint"))
+
+
+def test_streams_survive_an_empty_first_batch_and_repeats_across_files(spark, tmp_path):
+    d, src = scale_dir("sf0.001"), str(tmp_path / "trips")
+    trips = load_table(spark, d, "trips")
+    trips.where("status = 'cancelled'").limit(5).coalesce(1).write.parquet(src)
+    jobs = [S.completed_trips_stream, S.driver_cancel_share_stream, S.cancellation_rate_stream]
+    assert jobs[0](spark, d, source=src, work_dir=str(tmp_path / "0")).collect() == []
+    late = trips.where("status = 'completed' and driver_uuid is not null").limit(1).withColumn("uuid", F.lit("late")).withColumn(
+        "completed_at", F.lit("2016-12-31 23:59:59.5").cast("timestamp_ntz"))
+    late = late.withColumn("driver_uuid", F.lit("new driver"))
+    for _ in range(2):  # the same trip, delivered in two files
+        late.coalesce(1).write.mode("append").parquet(src)
+        out = [job(spark, d, source=src, work_dir=str(tmp_path / str(i))) for i, job in enumerate(jobs)]
+    assert [(str(r.month), r.completed_trips) for r in out[0].collect()] == [("2016-12-01", 1)]
+    assert [r.trips for r in out[1].where("driver_uuid = 'new driver'").collect()] == [1]
+    assert out[2].where("trip_uuid = 'late'").count() == 1
+
+
+def test_region_stream_lists_skipped_points(spark, tmp_path):
+    d, work = scale_dir("odd"), str(tmp_path / "w")
+    S.region_totals_stream(spark, d, work_dir=work).collect()
+    skipped = {r.point_id for r in S.skipped_points(spark, work).collect()}
+    assert skipped >= {r.point_id for r in load_table(spark, d, "points").dropDuplicates(["point_id"]).where("lng is null or widgets is null").collect()}

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The form of a decimal number, without thousands separators.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Date layouts accepted in month-end columns, tried in this order.
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "yyyy-MM-dd HH:mm:ss")
 
@@ -22,13 +24,17 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text with thousands separators to double: every comma removed; unparseable is NULL."""
-    return nan_to_null(F.replace(_col(c), F.lit(","), F.lit("")).try_cast("double"))
+    """Decimal text with thousands separators to double: every comma removed; anything else is NULL.
+
+    The text's form is checked first: a cast alone also takes ``12d``, ``12f``, ``NaN`` and ``Infinity``.
+    """
+    digits = F.replace(_col(c), F.lit(","), F.lit(""))
+    return F.when(digits.rlike(DECIMAL), digits.try_cast("double"))
 
 
 def parse_date(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """First of ``formats`` that parses the whole text, as a date; NULL if none does."""
-    c = F.trim(_col(c))
+    """First of ``formats`` that parses the whole text, spaces included, as a date; NULL if none does."""
+    c = _col(c)
     return F.to_date(F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]))
 
 

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 REGION_TYPE = "administrative_area_level_1"
 
-RESPONSE_TYPE = T.ArrayType(T.StructType([
-    T.StructField("types", T.ArrayType(T.StringType())),
-    T.StructField("address_components", T.ArrayType(T.StructType([T.StructField("long_name", T.StringType())]))),
-]))
+RESULT_TYPE = "struct<types:array<string>,address_components:array<struct<long_name:string>>>"
 
 
 def parse_response(c: str | Column) -> Column:
-    """The response as an array of results; NULL unless the text is a well-formed JSON array."""
+    """The response as an array of results; NULL unless the whole text is a well-formed JSON array.
+
+    An element that is not a result (a number, say) is a NULL in the array.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(c, RESPONSE_TYPE)
-    return F.when(F.ltrim(c).startswith("[") & parsed.isNotNull(), parsed)
+    # Parsed within brackets, as the parser would ignore text after a value.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    elements = F.try_variant_get(F.when(F.size(whole) == 1, F.get(whole, 0)), "$", "array<variant>")
+    return F.transform(elements, lambda e: F.try_variant_get(e, "$", RESULT_TYPE))
 
 
 def is_region_result(r: Column) -> Column:

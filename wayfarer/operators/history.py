@@ -33,7 +33,8 @@ def with_history(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str, gra
                  max_rank: int | None = None) -> DataFrame:
     """Add running counts to every row with non-NULL ``key`` and ``ts``; other rows are dropped.
 
-    Adds ``_rank``, ``_rank_flags``, ``_hist_n`` and ``_hist_flags`` (see module constants).
+    Adds ``_rank``, ``_rank_flags``, ``_hist_n`` and ``_hist_flags`` (see module constants) and the
+    time bucket, ``_bucket``, of each row.
     ``flag`` names an integer 0/1 column. With ``max_rank`` only rows whose rank can be at most
     ``max_rank`` are kept and ranked (buckets after the first ``max_rank`` rows are pruned
     before any sorting); ``_hist_*`` are then not computed.
@@ -58,7 +59,7 @@ def with_history(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str, gra
         return rows.where(F.col(RANK) <= F.lit(max_rank)).drop("_bucket", "_off_n", "_off_f")
     peers = Window.partitionBy(key, "_bucket", ts)
     rows = rows.withColumn(HIST_N, F.max(RANK).over(peers)).withColumn(HIST_FLAGS, F.max(RANK_FLAGS).over(peers))
-    return rows.drop("_bucket", "_off_n", "_off_f")
+    return rows.drop("_off_n", "_off_f")
 
 
 def first_n_per_key(df: DataFrame, key: str, ts: str, tiebreak: str, n: int, grain: str = "day") -> DataFrame:
@@ -78,7 +79,8 @@ def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first") ->
 
     * ``end="first"``: share among its first ``min(n, _hist_n)`` positions. Up to ``n`` rows
       that is the whole history; beyond, it is the entity's first ``n`` rows - one value per
-      entity, attached with an equi-join on the key.
+      entity, which is first given to each of its buckets and joined on (key, bucket), so that
+      a busy entity's rows do not meet in one task.
     * ``end="last"``: share among its last ``min(n, _hist_n)`` positions: running flags at
       ``_hist_n`` minus those at ``_hist_n - n``, looked up by an equi-join on (key, rank) -
       unique keys, so the join has no hot key.
@@ -88,9 +90,10 @@ def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first") ->
     cap = F.least(F.col(HIST_N), F.lit(n))
     if end == "first":
         head = hist.where(F.col(RANK) == F.lit(n)).select(F.col(key).alias("_bk"), F.col(RANK_FLAGS).alias("_head_f"))
-        out = hist.join(head, hist[key] == F.col("_bk"), "left")
+        head = hist.groupBy(F.col(key).alias("_bk"), F.col("_bucket").alias("_bb")).agg(F.count("*").alias("_rows")).join(head, "_bk").drop("_rows")
+        out = hist.join(head, (hist[key] == head["_bk"]) & (hist["_bucket"] == head["_bb"]), "left")
         num = F.when(F.col(HIST_N) <= F.lit(n), F.col(HIST_FLAGS)).otherwise(F.col("_head_f"))
-        return out.withColumn("_bounded", F.try_divide(num.cast("double"), cap.cast("double"))).drop("_bk", "_head_f")
+        return out.withColumn("_bounded", F.try_divide(num.cast("double"), cap.cast("double"))).drop("_bk", "_bb", "_head_f")
     back = hist.select(F.col(key).alias("_bk"), F.col(RANK).alias("_brank"), F.col(RANK_FLAGS).alias("_back_f"))
     out = hist.join(back, (hist[key] == F.col("_bk")) & ((F.col(HIST_N) - F.lit(n)) == F.col("_brank")), "left")
     num = F.col(HIST_FLAGS) - F.coalesce(F.col("_back_f"), F.lit(0))

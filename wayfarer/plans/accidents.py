@@ -14,7 +14,7 @@ from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.quantiles import exact_quantiles
 from wayfarer.operators.regression import fit_one_hot, fit_ridge, one_hot, predict, r2_frame
 from wayfarer.operators.split import assign_folds, train_test_split
-from wayfarer.session import checkpoint_root
+from wayfarer.session import checkpoint_root, fresh_work_dir
 from wayfarer.sources import load_table, write_table
 
 RATE_CAP = 2000.0          # accidents per million miles; rows at or above it are implausible
@@ -22,7 +22,6 @@ PER_MILLION = 1_000_000.0
 AR_ORDER = 6
 RIDGE_ALPHA = 0.1
 TRAIN_FRACTION = 0.85
-DEFAULT_SEED = 2019
 
 CLEAN_COLUMNS = ["report_id", "Month_Ending", "Segment", "City", "Product", "Miles", "Reported_Accidents"]
 
@@ -70,15 +69,15 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_accidents(spark: SparkSession, data_dir: str, write_to: str | None = None) -> DataFrame:
-    """Typed, valid accident reports under the rate cap; optionally written as a parquet table."""
+    """Typed, valid accident reports under the rate cap, written to the parquet table ``write_to`` (by default a new one)."""
     df = _clean(spark, data_dir)
-    return write_table(df, write_to) if write_to else df
+    return write_table(df, write_to or fresh_work_dir(spark, "clean-accidents"))
 
 
 def accident_rows_rejected(spark: SparkSession, data_dir: str, quarantine_to: str | None = None) -> DataFrame:
     """Reports that cleaning drops, each with the first rule it breaks; optionally written."""
     df = parse_accidents(_raw(spark, data_dir)).where(F.col("reason").isNotNull()).select("report_id", "reason")
-    return write_table(df, quarantine_to) if quarantine_to else df
+    return write_table(df, quarantine_to or fresh_work_dir(spark, "rejected-accidents"))
 
 
 def accident_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +221,7 @@ def accident_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.select("report_id", "features")
 
 
-def accident_train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+def accident_train_test_split(spark: SparkSession, data_dir: str, seed: int,
                               fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Seeded split of clean reports: exactly ``floor(n * fraction)`` rows in training."""
     c = _clean(spark, data_dir).select("report_id")
@@ -245,7 +244,7 @@ def _split_encoded(spark: SparkSession, data_dir: str, seed: int, fraction: floa
     return split.checkpoint(eager=True), levels
 
 
-def accident_rate_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, alpha: float = RIDGE_ALPHA,
+def accident_rate_model(spark: SparkSession, data_dir: str, seed: int, alpha: float = RIDGE_ALPHA,
                         fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Held-out predictions from a ridge model fitted on a seeded ``fraction`` of clean reports."""
     split, _ = _split_encoded(spark, data_dir, seed, fraction)
@@ -254,7 +253,7 @@ def accident_rate_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return test.select("report_id", F.col("label").alias("actual"), "predicted")
 
 
-def accident_model_r2(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, alpha: float = RIDGE_ALPHA,
+def accident_model_r2(spark: SparkSession, data_dir: str, seed: int, alpha: float = RIDGE_ALPHA,
                       fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Training and test sizes and the R squared of the rate model on its test rows."""
     split, _ = _split_encoded(spark, data_dir, seed, fraction)
@@ -267,7 +266,7 @@ def accident_model_r2(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return n_train.select("n_train", s["n_test"].alias("n_test"), s["r2"].alias("r2"))
 
 
-def accident_ridge_cv(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+def accident_ridge_cv(spark: SparkSession, data_dir: str, seed: int,
                       alphas: Sequence[float] = (0.01, 0.1, 1.0, 10.0), folds: int = 3,
                       fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Choose the ridge penalty by ``folds``-fold cross-validated R squared on the training rows,

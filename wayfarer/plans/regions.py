@@ -11,8 +11,8 @@ from wayfarer.functions.geocode import is_region_result, parse_response, respons
 from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
 from wayfarer.operators.spatial import assign_region
-from wayfarer.session import checkpoint_root
-from wayfarer.sources import load_table, write_csv, write_table
+from wayfarer.session import checkpoint_root, fresh_work_dir
+from wayfarer.sources import load_table, read_csv, write_csv, write_table
 
 TRIM_LOW, TRIM_HIGH = 0.005, 0.995
 CLASS_BREAKS = (0.0, 0.3, 0.6, 0.75, 0.9, 0.95, 0.99, 1.0)
@@ -110,7 +110,7 @@ def invalid_points(points: DataFrame) -> DataFrame:
 def invalid_points_quarantine(spark: SparkSession, data_dir: str, quarantine_to: str | None = None) -> DataFrame:
     """Point rows set aside with a reason; optionally written to their own table."""
     df = invalid_points(distinct_points(spark, data_dir))
-    return write_table(df, quarantine_to) if quarantine_to else df
+    return write_table(df, quarantine_to or fresh_work_dir(spark, "invalid-points"))
 
 
 # -- regions ----------------------------------------------------------------------------------
@@ -140,15 +140,15 @@ def state_totals(spark: SparkSession, data_dir: str, sides: str = "upper", csv_p
                  rejects_to: str | None = None) -> DataFrame:
     """Total widgets per region after the quantile cut, each point in the first region containing it.
 
-    With ``csv_path`` the table is written as CSV (header ``state,total_widgets``, sorted by
-    state); with ``rejects_to`` points with unusable coordinates are written there with reasons.
+    The table is written as CSV to the folder ``csv_path`` (header ``state,total_widgets``, sorted
+    by state) and points with unusable coordinates, with reasons, to the parquet table
+    ``rejects_to``; both are new folders by default. Returns what the CSV holds.
     """
     totals = region_totals(kept_points(spark, data_dir, sides), _regions(spark, data_dir))
-    if rejects_to:
-        write_table(invalid_points(distinct_points(spark, data_dir)), rejects_to)
-    if csv_path:
-        write_csv(totals, csv_path, ["state"])
-    return totals
+    write_table(invalid_points(distinct_points(spark, data_dir)), rejects_to or fresh_work_dir(spark, "invalid-points"))
+    csv_path = csv_path or fresh_work_dir(spark, "state-totals")
+    write_csv(totals, csv_path, ["state"])
+    return read_csv(spark, csv_path, totals.schema)
 
 
 def state_totals_trim_both(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def geocode_response_rejects(spark: SparkSession, data_dir: str, quarantine_to:
     """Stored responses that cannot be read: ``missing`` (NULL) or ``malformed``; optionally written."""
     g = _geocodes(spark, data_dir)
     df = g.select("point_id", "fetched_at", response_problem("response").alias("reason")).where(F.col("reason").isNotNull())
-    return write_table(df, quarantine_to) if quarantine_to else df
+    return write_table(df, quarantine_to or fresh_work_dir(spark, "geocode-rejects"))
 
 
 # -- map table --------------------------------------------------------------------------------
@@ -273,7 +273,7 @@ def class_breaks(values: DataFrame, col: str, probs=CLASS_BREAKS) -> DataFrame:
 
 
 def _map_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = state_totals(spark, data_dir)
+    totals = region_totals(kept_points(spark, data_dir), _regions(spark, data_dir))
     codes = load_table(spark, data_dir, "state_codes").select(F.col("name").alias("_n"), "code")
     t = totals.join(bounded_broadcast(codes), F.col("state") == F.col("_n"), "left")
     return t.select("state", "code", scale("total_widgets").alias("total_millions"))
@@ -287,7 +287,7 @@ def quantile_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region with widgets: code, total in millions and colour class 0..6 (left-closed bins,
     the last including the maximum)."""
-    vals = _map_values(spark, data_dir)
+    vals = _map_values(spark, data_dir).checkpoint()  # rows and breaks from the same sums
     inner = [float(p) for p in CLASS_BREAKS[1:-1]]
     breaks = vals.agg(F.percentile(F.col("total_millions"), inner).alias("_b")).select("_b").scalar()
     j = vals.withColumn("_b", breaks)

@@ -4,6 +4,7 @@ and running cancellation rates per driver."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import in_period, ratio, to_local_time, ts_literal
 from wayfarer.operators.history import HIST_FLAGS, HIST_N, bounded_rate, first_n_per_key, flag_of, with_history
 from wayfarer.operators.joins import bounded_broadcast, exclude_flagged
+from wayfarer.session import fresh_work_dir
 from wayfarer.sources import load_table, save_table
 
 CANCELLED = "cancelled"
@@ -184,10 +186,16 @@ def cancellation_rates(trips: DataFrame, drivers: DataFrame, n: int = 100, end:
 def cancellation_rate_table(spark: SparkSession, data_dir: str, n: int = 100, save_as: str | None = None) -> DataFrame:
     """Per trip: the driver's cancelled share so far and over the driver's earliest ``n`` trips so far.
 
-    With ``save_as`` the result is written as that catalog table, failing if it exists.
+    The result is written as the catalog table ``save_as``, failing if it exists; by default as
+    ``cancellation_rate`` in a new database.
     """
     df = cancellation_rates(_trips(spark, data_dir), _drivers(spark, data_dir), n=n, end="first")
-    return save_table(df, save_as) if save_as else df
+    if not save_as:
+        place = fresh_work_dir(spark, "rates")
+        database = os.path.basename(place).replace("-", "_")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{place}'")
+        save_as = f"{database}.cancellation_rate"
+    return save_table(df, save_as)
 
 
 def cancellation_rate_latest100(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfarer.functions.columns import in_period, ratio, to_local_time
+from wayfarer.functions.columns import in_period, nan_to_null, ratio, to_local_time
 from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.spatial import assign_region
 from wayfarer.plans.accidents import PER_MILLION, parse_accidents
-from wayfarer.plans.regions import valid_coordinates
+from wayfarer.plans.regions import invalid_points, valid_coordinates
 from wayfarer.plans.trips import COMPLETED, cancellation_rates
 from wayfarer.sources import load_table
 from wayfarer.sources.tables import ACCIDENTS_RAW_SCHEMA, POINTS_SCHEMA, TRIPS_SCHEMA, table_path
-from wayfarer.streaming.runtime import job_dir, read_result, run_available, stream_table, upsert
+from wayfarer.streaming.runtime import add_rows, job_dir, read_result, run_available, stream_table
 
 
 def _source(data_dir: str, name: str, source: str | None) -> str:
@@ -45,9 +45,9 @@ def _test_driver_rule(stream: DataFrame, drivers: DataFrame) -> DataFrame:
     return kept.where(F.col("driver_uuid").isNotNull())
 
 
-def _upsert_batch(table: str, keys: list[str], finish):
+def _adder(table: str, finish=lambda rows: rows):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(finish(batch), table, keys)
+        add_rows(finish(batch), table, batch_id)
     return on_batch
 
 
@@ -57,18 +57,18 @@ COMPLETED_SCHEMA = T.StructType([T.StructField("month", T.DateType()), T.StructF
 
 
 def completed_trips_stream(spark: SparkSession, data_dir: str, source: str | None = None, work_dir: str | None = None,
-                           start: str = "2016-01-01 00:00:00", end: str = "2016-12-31 23:59:59") -> DataFrame:
-    """Completed trips per UTC month of completion, kept current as trips arrive (late and
-    repeated deliveries included)."""
+                           start: str = "2016-01-01 00:00:00", end: str = "2017-01-01 00:00:00") -> DataFrame:
+    """Completed trips per UTC month of completion, from ``start`` until before ``end``, kept
+    current as trips arrive (late and repeated deliveries included)."""
     wd = job_dir(spark, "completed-trips", work_dir)
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA)
-    done = trips.where((F.col("status") == F.lit(COMPLETED)) & in_period("completed_at", start, end))
+    done = trips.where((F.col("status") == F.lit(COMPLETED)) & in_period("completed_at", start, end, closed="left"))
     done = _test_driver_rule(done.select("uuid", "driver_uuid", "completed_at"), load_table(spark, data_dir, "driver"))
     counts = done.dropDuplicates(["uuid"]).groupBy(F.trunc("completed_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("completed_trips"))
     table = os.path.join(wd, "result")
-    run_available(counts, wd, _upsert_batch(table, ["month"], lambda b: b))
-    return read_result(spark, table, COMPLETED_SCHEMA)
+    run_available(counts, wd, _adder(table))
+    return read_result(spark, table, COMPLETED_SCHEMA, ["month"])
 
 
 SHARE_SCHEMA = T.StructType([
@@ -78,7 +78,7 @@ SHARE_SCHEMA = T.StructType([
 
 def driver_cancel_share_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                                work_dir: str | None = None) -> DataFrame:
-    """Each driver's trips, cancelled trips and cancelled share so far, upserted by driver."""
+    """Each driver's trips, cancelled trips and cancelled share so far, kept by driver."""
     wd = job_dir(spark, "driver-cancel-share", work_dir)
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA).select("uuid", "driver_uuid", "status")
     kept = _test_driver_rule(trips, load_table(spark, data_dir, "driver")).where(F.col("driver_uuid").isNotNull())
@@ -88,8 +88,8 @@ def driver_cancel_share_stream(spark: SparkSession, data_dir: str, source: str |
     def finish(b: DataFrame) -> DataFrame:
         return b.withColumn("cancelled_share", ratio("cancelled", "trips"))
 
-    run_available(counts, wd, _upsert_batch(table, ["driver_uuid"], finish))
-    return read_result(spark, table, SHARE_SCHEMA)
+    run_available(counts, wd, _adder(table, finish))
+    return read_result(spark, table, SHARE_SCHEMA, ["driver_uuid"])
 
 
 CITY_MONTH_SCHEMA = T.StructType([
@@ -98,12 +98,17 @@ CITY_MONTH_SCHEMA = T.StructType([
     T.StructField("average_trip_per_driver", T.DoubleType())])
 
 
+DRIVER_MONTH_SCHEMA = T.StructType([
+    T.StructField("city_name", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("driver_uuid", T.StringType()), T.StructField("n", T.LongType())])
+
+
 def city_month_trips_per_driver_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                                        work_dir: str | None = None, country: str = "United States") -> DataFrame:
     """Trips per driver by city name and local calendar month, kept current as trips arrive.
 
     The stream keeps a running trip count per (city name, local month, driver); each micro-batch
-    upserts those counts into a keyed table and recomputes only the (city, month) rows it touched.
+    adds those counts to a keyed table and recomputes only the (city, month) rows it touched.
     """
     wd = job_dir(spark, "city-month", work_dir)
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA)
@@ -118,15 +123,15 @@ def city_month_trips_per_driver_stream(spark: SparkSession, data_dir: str, sourc
     table = os.path.join(wd, "result")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, facts, ["city_name", "month", "driver_uuid"])
+        add_rows(batch, facts, batch_id)
         touched = batch.select("city_name", "month").distinct()
-        allc = batch.sparkSession.read.parquet(facts)
+        allc = read_result(batch.sparkSession, facts, DRIVER_MONTH_SCHEMA, ["city_name", "month", "driver_uuid"])
         rows = allc.join(touched, ["city_name", "month"], "left_semi").groupBy("city_name", "month").agg(
             F.sum("n").alias("trips"), F.count("driver_uuid").alias("drivers"))
-        upsert(rows.withColumn("average_trip_per_driver", ratio("trips", "drivers")), table, ["city_name", "month"])
+        add_rows(rows.withColumn("average_trip_per_driver", ratio("trips", "drivers")), table, batch_id)
 
     run_available(per_driver, wd, on_batch)
-    return read_result(spark, table, CITY_MONTH_SCHEMA)
+    return read_result(spark, table, CITY_MONTH_SCHEMA, ["city_name", "month"])
 
 
 RATE_SCHEMA = T.StructType([
@@ -139,7 +144,7 @@ def cancellation_rate_stream(spark: SparkSession, data_dir: str, source: str | N
     """The cancellation-rate table maintained as trips arrive; a late trip revises the rows of
     its driver's later trips.
 
-    New distinct trips are upserted (by trip uuid) into a trip history table; the drivers a
+    New distinct trips are added to a trip history table; the drivers a
     micro-batch touches are recomputed from their history with the batch job's logic and
     their rows in the result replaced.
     """
@@ -153,16 +158,16 @@ def cancellation_rate_stream(spark: SparkSession, data_dir: str, source: str | N
     no_flags = drivers.limit(0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, history, ["uuid"])
+        add_rows(batch, history, batch_id)
         touched = batch.select("driver_uuid").distinct()
-        hist = batch.sparkSession.read.parquet(history).drop("_bucket")
+        hist = read_result(batch.sparkSession, history, kept.schema, ["uuid"])
         mine = hist.join(touched, hist["driver_uuid"].eqNullSafe(touched["driver_uuid"]), "left_semi")
         # the history is already filtered, so no driver is excluded a second time
         rates = cancellation_rates(mine, no_flags, n=n, end="first")
-        upsert(rates, table, ["trip_uuid"])
+        add_rows(rates, table, batch_id)
 
     run_available(kept, wd, on_batch, output_mode="append")
-    return read_result(spark, table, RATE_SCHEMA)
+    return read_result(spark, table, RATE_SCHEMA, ["trip_uuid"])
 
 
 # -- accidents and regions --------------------------------------------------------------------
@@ -184,29 +189,39 @@ def accident_rate_by_month_stream(spark: SparkSession, data_dir: str, source: st
     def finish(b: DataFrame) -> DataFrame:
         return b.withColumn("Accident_Rate", F.try_divide(F.col("Reported_Accidents"), F.col("Miles")) * F.lit(PER_MILLION))
 
-    run_available(sums, wd, _upsert_batch(table, ["Month_Ending"], finish))
-    return read_result(spark, table, MONTH_RATE_SCHEMA)
+    run_available(sums, wd, _adder(table, finish))
+    return read_result(spark, table, MONTH_RATE_SCHEMA, ["Month_Ending"])
 
 
-REGION_SCHEMA = T.StructType([T.StructField("state", T.StringType()), T.StructField("total_widgets", T.DoubleType())])
+PART_SCHEMA = T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("total_widgets", T.DoubleType()), T.StructField("part", T.LongType())])
+SKIPPED_SCHEMA = T.StructType([T.StructField("point_id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
 def region_totals_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                          work_dir: str | None = None) -> DataFrame:
     """Widget totals per region kept current while points arrive (no quantile cut: it needs the
-    whole input). Points with missing coordinates or widgets are skipped and counted per batch
-    in ``work_dir/skipped``."""
+    whole input). Points that cannot be placed or summed are skipped and listed, with the reason,
+    in the table ``work_dir/skipped`` (see ``skipped_points``)."""
     wd = job_dir(spark, "region-totals", work_dir)
     regions = load_table(spark, data_dir, "regions")
     pts = stream_table(spark, _source(data_dir, "points", source), POINTS_SCHEMA).dropDuplicates(["point_id"])
-    widgets_ok = F.col("widgets").isNotNull() & ~F.isnan("widgets")
-    usable = pts.where(valid_coordinates() & widgets_ok)
-    assigned = assign_region(usable, regions, how="inner")
-    sums = assigned.groupBy("ordinal").agg(F.sum("widgets").alias("total_widgets"))
-    names = bounded_broadcast(regions.select(F.col("ordinal").alias("_o"), F.col("name").alias("state")))
+    names = regions.select(F.col("ordinal").alias("_o"), F.col("name").alias("state"))
     table = os.path.join(wd, "result")
-    def finish(b: DataFrame) -> DataFrame:
-        return b.join(names, F.col("ordinal") == F.col("_o")).select("state", "total_widgets")
 
-    run_available(sums, wd, _upsert_batch(table, ["state"], finish))
-    return read_result(spark, table, REGION_SCHEMA)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint()
+        add_rows(invalid_points(batch.withColumn("widgets", nan_to_null("widgets"))), os.path.join(wd, "skipped"), batch_id)
+        usable = batch.where(valid_coordinates() & F.col("widgets").isNotNull() & ~F.isnan("widgets"))
+        sums = assign_region(usable, regions, how="inner").groupBy("ordinal").agg(F.sum("widgets").alias("total_widgets"))
+        sums = sums.join(names, F.col("ordinal") == F.col("_o")).select("state", "total_widgets", F.lit(batch_id).cast("long").alias("part"))
+        add_rows(sums, table, batch_id)
+
+    run_available(pts, wd, on_batch, output_mode="append")
+    parts = read_result(spark, table, PART_SCHEMA, ["state", "part"])
+    return parts.groupBy("state").agg(F.sum("total_widgets").alias("total_widgets"))
+
+
+def skipped_points(spark: SparkSession, work_dir: str) -> DataFrame:
+    """``point_id, reason`` of the points that ``region_totals_stream`` has skipped in ``work_dir``."""
+    return read_result(spark, os.path.join(work_dir, "skipped"), SKIPPED_SCHEMA, ["point_id"])

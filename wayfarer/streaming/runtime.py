@@ -1,9 +1,10 @@
-"""Stream sources, keyed upserts into parquet result tables, and a run-to-completion helper.
+"""Stream sources, keyed logs as parquet result tables, and a run-to-completion helper.
 
-Each job keeps its stream checkpoint and result table under one work folder inside the shared
-checkpoint folder. Results are maintained with ``foreachBatch``: a micro-batch's rows replace
-the rows with the same key (an idempotent upsert), so a micro-batch replayed after a failure
-or restart writes the same table again and nothing is counted twice.
+Each job keeps its stream checkpoint and result tables under one work folder inside the shared
+checkpoint folder. A table is a log: every micro-batch adds its rows under its number, nothing is
+rewritten or removed, and a reader takes the newest row of each key. A batch that is replayed after
+a failure adds rows that stand for the same keys and number, so nothing is lost or counted twice,
+and a batch costs what it changes, not what the table holds.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import types as T
 
 from wayfarer.session import checkpoint_root, fresh_work_dir
 
-RESULT_BUCKETS = 16
-
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream with a declared schema: a folder of parquet files that grows, or
@@ -31,36 +30,9 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     return reader.parquet(path)
 
 
-def _key_match(a: DataFrame, b: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert(batch: DataFrame, table: str, keys: list[str], buckets: int = RESULT_BUCKETS) -> None:
-    """Replace the rows of parquet table ``table`` that share ``keys`` with ``batch`` (NULL keys
-    match NULL). The table is partitioned by a hash bucket of the keys; only buckets the batch
-    touches are read, merged, materialised and overwritten (dynamic partition overwrite)."""
-    spark = batch.sparkSession
-    b = batch.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
-    merged = b
-    if _exists(spark, table):
-        old = spark.read.parquet(table)
-        touched = b.select("_bucket").distinct()
-        old = old.join(touched, "_bucket", "left_semi")
-        bk = b.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(bk[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        kept = old.join(bk, cond, "left_anti")
-        merged = kept.unionByName(b)
-    # Cut the lineage to the files about to be overwritten.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(table))
+def add_rows(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to the log ``table``; they replace earlier rows of the same keys."""
+    batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -70,11 +42,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_result(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The maintained result table (empty with ``schema`` before the first batch)."""
+def read_result(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row of each of ``keys`` (NULL is a key) in the log ``table``; no rows before the first batch."""
     if not _exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])).parquet(table)
+    others = [f.name for f in schema.fields if f.name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(F.lit(0).alias("_"), *others), "_batch").alias("_row"))
+    return newest.select(*[F.col(n) if n in keys else F.col(f"_row.{n}").alias(n) for n in schema.names])
 
 
 def run_available(stream: DataFrame, work_dir: str, on_batch, output_mode: str = "update", name: str | None = None):
