@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,15 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _is(kind: str) -> Callable[[Column], Column]:
+    return lambda x: F.when(x == kind, 1)
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: counts by fixed form, a digest of those spans, and all spans."""
     found, spans = find_secrets(_table(spark, data_dir, "documents")), F.col("spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [F.size(F.array_compact(F.transform(kinds, _is(k)))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     fixed = F.filter(spans, lambda s: s["kind"] != "novel")
     return found.select("doc_id", *counts, F.sha2(_joined(fixed), 256).alias("base_sha256"), _joined(spans).alias("spans"))
 
