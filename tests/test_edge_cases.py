@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +160,21 @@ def test_reports_are_written(spark, tmp_path):
     assert spark.table(f"{name}.cancellation_rate").count() == first.count()
     with pytest.raises(Exception, match="ALREADY_EXISTS|already exists"):
         trips.cancellation_rate_table(spark, d, save_as=f"{name}.cancellation_rate")
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    """Large groups, over nine tenths of one equal value, agree with NumPy at every rank."""
+    rng = np.random.default_rng(5)
+    values = np.where(rng.random(60_000) < 0.77, 3.0, np.round(rng.lognormal(1, 3, 60_000), 3))
+    values[:3] = [-np.inf, np.inf, 1e300]
+    df = spark.createDataFrame(pd.DataFrame({"g": np.arange(60_000) % 2, "x": values})).repartition(5)
+    probs = [0.0, 0.005, 0.1, 0.25, 0.5, 0.75, 0.9, 0.995]
+    found = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", probs, by=["g"]).collect()}
+    for g in (0, 1):
+        for p in probs:
+            ranked = np.sort(values[g::2])
+            at = p * (len(ranked) - 1)
+            low, high = ranked[int(np.floor(at))], ranked[int(np.ceil(at))]
+            assert found[g, p] == pytest.approx(low if low == high else low + (at - np.floor(at)) * (high - low), rel=1e-12)
+    every = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.5, 0.995]).collect()}
+    assert every == {p: pytest.approx(np.quantile(values, p)) for p in (0.5, 0.995)}

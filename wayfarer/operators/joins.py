@@ -1,27 +1,10 @@
-"""Joins: null-aware exclusion, dictionary lookups and size-checked broadcasts."""
+"""Null-aware exclusion."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is replicated to every task. Above it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if its row count is proven to be within ``max_rows``.
-
-    Beyond the bound the frame is returned unmarked and the join shuffles (sort-merge or
-    shuffled hash join, with adaptive skew splitting).
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
 def exclude_flagged(df: DataFrame, key: str, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is ``NOT IN (SELECT dim_key FROM dim WHERE flag)``.
@@ -41,20 +24,3 @@ def exclude_flagged(df: DataFrame, key: str, dim: DataFrame, dim_key: str, flag:
     n_null = facts.select("n_null").scalar()
     kept = df.join(flagged, df[key] == flagged["_flagged_key"], "left_anti")
     return kept.where((n_flagged == F.lit(0)) | (F.col(key).isNotNull() & (n_null == F.lit(0))))
-
-
-def lookup(df: DataFrame, col: str, mapping: DataFrame, map_key: str, map_value: str, out: str) -> DataFrame:
-    """Add ``out`` = ``mapping.map_value`` where ``mapping.map_key`` equals ``df.col`` exactly.
-
-    Unknown values give NULL and the row stays (left join). ``mapping`` must have unique
-    keys; it is broadcast when its size is proven small.
-    """
-    m = mapping.select(F.col(map_key).alias("_lk_key"), F.col(map_value).alias(out))
-    joined = df.join(bounded_broadcast(m), df[col] == F.col("_lk_key"), "left")
-    return joined.drop("_lk_key")
-
-
-def attach(left: DataFrame, values: DataFrame, left_key: str, value_key: str) -> DataFrame:
-    """Bind ``values`` to every row of ``left`` by key; rows without a value remain, with NULLs."""
-    v = values.withColumnRenamed(value_key, "_attach_key")
-    return left.join(bounded_broadcast(v), left[left_key] == F.col("_attach_key"), "left").drop("_attach_key")

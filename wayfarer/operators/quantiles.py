@@ -2,14 +2,15 @@
 
 ``percentile`` keeps every distinct value of a group in one hash map and cannot spill, so a
 large group - or a global quantile - does not survive at scale. Here each quantile is found in
-three aggregations:
+steps that Spark spreads over tasks:
 
-1. per group, the row count and a sketch (``percentile_approx``) giving a narrow bracket of
-   values around each wanted rank;
-2. per group, the rows below and up to each bracket, confirming the wanted ranks lie inside
-   (if a bracket misses, it is widened to the open side, so the answer stays exact);
-3. only the rows inside a bracket - about ``4 / accuracy`` of the group - are sorted to
-   read the values at the two ranks around ``p * (n - 1)``, which are then interpolated.
+1. per group, the row count and a sketch (``percentile_approx``) give a narrow bracket of values
+   around each wanted rank. Its ends lie twice the sketch's error away from the rank, so the rank
+   is inside. A group of no more rows than the sketch keeps is its own bracket;
+2. per group, the rows below each bracket are counted;
+3. inside a bracket - about ``4 / accuracy`` of the group - equal values become one row with a
+   count. The bracket is cut into slots of equal width, whose totals tell which slot holds the
+   wanted ranks; only the distinct values of that slot are sorted in one task.
 
 The result equals linear-interpolation quantiles (``percentile``, NumPy's default).
 """
@@ -18,83 +19,68 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.operators.joins import bounded_broadcast
-from wayfarer.session import checkpoint_root
+from wayfarer.sources.sinks import store
 
 DEFAULT_ACCURACY = 10_000
-MAX_BROADCAST_GROUPS = 200_000
+SLOTS = 1000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantiles of ``value`` (NULLs ignored) per group of ``by``, one row per (group, p).
 
-    Columns: ``*by, p_index, p, value``. Groups without values have no rows.
+    Columns: ``*by, p_index, p, value``. Groups without values, or with a NULL key, have no rows.
+    ``df`` is read three times.
     """
-    probs = [float(p) for p in probs]
-    k = len(probs)
     by = list(by)
     base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    eps = 2.0 / accuracy
-    sketch_p = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    stats = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", sketch_p, accuracy).alias("_br"),
-    )
-    # Globally the statistics are one row, read through scalar subqueries; per group they are
-    # joined on the group keys.
-    if by:
-        stats = _small_side(stats)
-        with_stats = base.join(stats, by, "inner")
-        n_col, br_col = F.first("_n"), F.first("_br")
-    else:
-        with_stats = base
-        n_col = stats.select("_n").scalar()
-        br_col = stats.select("_br").scalar()
-    br = F.col("_br") if by else br_col
-    counted = with_stats.groupBy(*by).agg(
-        n_col.alias("_n"), (F.first("_br") if by else F.first(br_col)).alias("_br"),
-        *[F.count_if(F.col("_v") < br[i]).alias(f"_below{i}") for i in range(k)],
-        *[F.count_if(F.col("_v") <= br[k + i]).alias(f"_upto{i}") for i in range(k)],
-    )
-    bounds_cols = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        klo, khi = F.floor(pos), F.ceil(pos)
-        lo_ok = F.col(f"_below{i}") <= klo
-        hi_ok = F.col(f"_upto{i}") > khi
-        bounds_cols.append(F.struct(
-            F.lit(i).alias("i"), F.lit(p).alias("p"), pos.alias("pos"), klo.alias("klo"), khi.alias("khi"),
-            F.when(lo_ok, F.col("_br")[i]).alias("lo"),
-            F.when(hi_ok, F.col("_br")[k + i]).alias("hi"),
-            F.when(lo_ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias("skip"),
-        ))
-    bounds = counted.where(F.col("_n") > 0).select(*by, F.array(*bounds_cols).alias("_b"))
-
-    def inside(b):
-        return (b["lo"].isNull() | (F.col("_v") >= b["lo"])) & (b["hi"].isNull() | (F.col("_v") <= b["hi"]))
-
-    if by:
-        src = base.join(_small_side(bounds), by, "inner")
-    else:
-        src = base.withColumn("_b", F.coalesce(bounds.select("_b").scalar(),
-                                               F.array().cast(bounds.schema["_b"].dataType)))
-    cand = src.select(*by, "_v", F.explode(F.filter(F.col("_b"), inside)).alias("_t"))
-    w = Window.partitionBy(*by, F.col("_t.i")).orderBy("_v")
-    cand = cand.withColumn("_rank", F.col("_t.skip") + F.row_number().over(w) - 1)
-    picked = cand.where((F.col("_rank") == F.col("_t.klo")) | (F.col("_rank") == F.col("_t.khi")))
-    res = picked.groupBy(*by, F.col("_t.i").alias("p_index")).agg(
-        F.first("_t.p").alias("p"), F.first("_t.pos").alias("_pos"), F.first("_t.klo").alias("_klo"),
-        F.max(F.when(F.col("_rank") == F.col("_t.klo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_t.khi"), F.col("_v"))).alias("_vhi"),
-    )
-    val = F.col("_vlo") + (F.col("_pos") - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo"))
+    ends = [min(1.0, max(0.0, float(p) + side * 2.0 / accuracy)) for p in probs for side in (-1, 1)]
+    sketch = store(base.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", ends, accuracy).alias("_ends")), "quantile-sketch")
+
+    def bracket(i: int, p: float) -> Column:
+        whole = F.col("_n") <= accuracy
+        return F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), (F.lit(p) * (F.col("_n") - 1)).alias("pos"),
+                        F.when(whole, F.col("_min")).otherwise(F.col("_ends")[2 * i]).alias("lo"),
+                        F.when(whole, F.col("_max")).otherwise(F.col("_ends")[2 * i + 1]).alias("hi"))
+
+    brackets = sketch.select(*by, F.array(*[bracket(i, float(p)) for i, p in enumerate(probs)]).alias("_b"))
+    below = store(_with(base, brackets, by, "_b").groupBy(*by).agg(F.array(
+        *[F.count_if(F.col("_v") < F.col("_b")[i]["lo"]) for i in range(len(probs))]).alias("_below")), "quantile-ranks")
+
+    rows = _with(_with(base, brackets, by, "_b"), below, by, "_below")
+    inside = F.filter("_b", lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]))
+    rows = rows.select(*by, "_v", "_below", F.explode(inside).alias("_t")).select(*by, "_v", "_t.*", F.col("_below")[F.col("_t.i")].alias("skip"))
+    values = rows.groupBy(*by, "i", "p", "pos", "lo", "hi", "skip", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    share = F.coalesce(F.try_divide(F.col("_v") - F.col("lo"), F.col("hi") - F.col("lo")), F.lit(0.0))
+    values = values.withColumn("slot", F.least(F.floor(F.nanvl(share, F.lit(0.0)) * SLOTS), F.lit(SLOTS - 1)))
+
+    low, high = F.floor("pos"), F.ceil("pos")
+    slots = values.groupBy(*by, "i", "pos", "skip", "slot").agg(F.sum("_c").alias("_c"))
+    upto = F.col("skip") + F.sum("_c").over(Window.partitionBy(*by, "i").orderBy("slot"))
+    slots = slots.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("_c"))
+    slots = slots.where((F.col("_before") <= high) & (F.col("_upto") > low)).select(*by, "i", "slot", "_before")
+
+    ranked = values.join(slots, [*by, "i", "slot"]).withColumn(
+        "_upto", F.col("_before") + F.sum("_c").over(Window.partitionBy(*by, "i", "slot").orderBy("_v")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_c") <= rank), F.col("_v")))
+
+    found = ranked.groupBy(*by, "i", "p", "pos").agg(at(low).alias("_lo"), at(high).alias("_hi"))
+    between = F.col("_lo") + (F.col("pos") - low) * (F.col("_hi") - F.col("_lo"))
     # Equal neighbours give exactly that value (no 0 * inf or rounding drift).
-    val = F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(val)
-    return res.select(*by, F.col("p_index").cast("int").alias("p_index"), "p", val.alias("value"))
+    return found.select(*by, F.col("i").alias("p_index"), "p",
+                        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(between).alias("value"))
+
+
+def _with(rows: DataFrame, facts: DataFrame, by: list[str], col: str) -> DataFrame:
+    """``rows`` with their group's ``col``; the facts of all rows together are one row, read as a scalar."""
+    return rows.join(facts, by) if by else rows.withColumn(col, facts.select(col).scalar())
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
@@ -109,11 +95,3 @@ def approx_quantile_row(df: DataFrame, value: str, probs: Sequence[float], names
     """Global quantiles from a sketch: each within ``n / accuracy`` ranks of the exact one."""
     q = df.agg(F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy).alias("_q"))
     return q.select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def _small_side(stats: DataFrame) -> DataFrame:
-    """Per-group statistics, materialised once in the checkpoint folder and broadcast only if
-    the group count is proven small."""
-    checkpoint_root(stats.sparkSession)
-    stats = stats.checkpoint(eager=True)
-    return bounded_broadcast(stats, MAX_BROADCAST_GROUPS)

@@ -11,8 +11,8 @@ The regions are indexed once (a Spark job over the boundary table):
   across.
 
 The index has one row per cell with the candidate parts in region order. Points find their
-cell by arithmetic and join it on equality; the index depends only on the regions, so its size
-is checked and it is broadcast, and point work is one hash lookup plus a few edge tests.
+cell by arithmetic and join it on equality. The index is stored, so Spark knows its size: while it
+is small, Spark broadcasts it, and point work is one hash lookup plus a few edge tests.
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import strictly_inside
-from wayfarer.operators.joins import bounded_broadcast
-from wayfarer.session import checkpoint_root
+from wayfarer.sources.sinks import store
 
 DEFAULT_CELL = 0.25
-MAX_INDEX_CELLS = 5_000_000
 
 
 def region_edges(regions: DataFrame) -> DataFrame:
@@ -85,11 +83,7 @@ def assign_region(points: DataFrame, regions: DataFrame, lng: str = "lng", lat:
     Points must have non-NULL, non-NaN coordinates. ``how="inner"`` drops points inside no
     region; ``how="left"`` keeps them with NULL.
     """
-    # The index is small and read by the size check and the join: build it once, into the
-    # shared checkpoint folder, so neither recomputes it.
-    checkpoint_root(points.sparkSession)
-    index = build_region_index(regions, cell).checkpoint(eager=True)
-    index = bounded_broadcast(index, MAX_INDEX_CELLS)
+    index = store(build_region_index(regions, cell), "region-index")
     s = F.lit(float(cell))
     px, py = F.col(lng), F.col(lat)
     p = points.withColumn("_cx", F.floor(px / s)).withColumn("_cy", F.floor(py / s))

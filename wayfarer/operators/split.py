@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.operators.joins import bounded_broadcast
-
 # Rows are ordered by a 64-bit hash of (key, seed); the top 16 bits name one of 65,536 buckets.
 _BUCKET_SHIFT = 48
 
@@ -33,7 +31,7 @@ def train_test_split(df: DataFrame, key: str, seed: int, fraction: float = 0.85,
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
         F.floor(F.sum("_cnt").over(everything) * F.lit(float(fraction))).alias("_k"),
     )
-    h = h.join(bounded_broadcast(counts, 1 << 16), "_hb")
+    h = h.join(F.broadcast(counts), "_hb")
     whole = h.where((F.col("_before") + F.col("_cnt") <= F.col("_k")) | (F.col("_before") >= F.col("_k")))
     whole = whole.withColumn(out, F.col("_before") + F.col("_cnt") <= F.col("_k"))
     cut = h.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_cnt") > F.col("_k")))

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import nan_to_null, parse_date, parse_number, rate, strip_prefix
-from wayfarer.operators.forecast import ar_terms, fit_ar, forecast_next, lag_features
-from wayfarer.operators.joins import bounded_broadcast
+from wayfarer.operators.forecast import fit_ar, forecast_next, lag_features
 from wayfarer.operators.quantiles import exact_quantiles
 from wayfarer.operators.regression import fit_one_hot, fit_ridge, one_hot, predict, r2_frame
 from wayfarer.operators.split import assign_folds, train_test_split
 from wayfarer.session import checkpoint_root, fresh_work_dir
-from wayfarer.sources import load_table, write_table
+from wayfarer.sources import load_table, store, write_table
 
 RATE_CAP = 2000.0          # accidents per million miles; rows at or above it are implausible
 PER_MILLION = 1_000_000.0
@@ -141,13 +140,14 @@ def accident_rate_all_dimensions(spark: SparkSession, data_dir: str) -> DataFram
 def box_stats(df: DataFrame, by: str, value: str, whis: float = 1.5) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the furthest values within ``whis`` IQR of
     the quartiles, and the count of rows beyond the whiskers, per group."""
+    df = store(df.select(by, value).where(F.col(value).isNotNull()), "box-values")
     q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by=[by])
     quart = q.groupBy(by).agg(*[F.max(F.when(F.col("p_index") == i, F.col("value"))).alias(n)
                                 for i, n in enumerate(["q1", "median", "q3"])])
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = store(quart.withColumn("iqr", F.col("q3") - F.col("q1")), "quartiles")
     lo = F.col("q1") - F.lit(whis) * F.col("iqr")
     hi = F.col("q3") + F.lit(whis) * F.col("iqr")
-    rows = df.select(by, value).where(F.col(value).isNotNull()).join(bounded_broadcast(quart), by)
+    rows = df.join(quart, by)
     v = F.col(value)
     return rows.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -293,7 +293,6 @@ def accident_ridge_cv(spark: SparkSession, data_dir: str, seed: int,
     return spark.createDataFrame(rows, "alpha double, mean_cv_r2 double, selected boolean, test_r2 double")
 
 
-AR_TERMS = ar_terms(AR_ORDER)
 
 
 # -- reference SQL (DuckDB dialect) -----------------------------------------------------------

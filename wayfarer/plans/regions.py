@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import nan_to_null, scale, ts_literal
 from wayfarer.functions.geocode import is_region_result, parse_response, response_problem, result_region
-from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
 from wayfarer.operators.spatial import assign_region
-from wayfarer.session import checkpoint_root, fresh_work_dir
-from wayfarer.sources import load_table, read_csv, write_csv, write_table
+from wayfarer.session import fresh_work_dir
+from wayfarer.sources import load_table, read_csv, store, write_csv, write_table
 
 TRIM_LOW, TRIM_HIGH = 0.005, 0.995
 CLASS_BREAKS = (0.0, 0.3, 0.6, 0.75, 0.9, 0.95, 0.99, 1.0)
@@ -37,6 +36,7 @@ def _cuts(points: DataFrame) -> DataFrame:
 def trim_widgets(points: DataFrame, sides: str = "upper") -> DataFrame:
     """Points whose widgets lie within the quantile cuts of all non-NULL widgets: ``<= q(0.995)``,
     and with ``sides="both"`` also ``>= q(0.005)``. The cuts are one-row scalar subqueries."""
+    points = store(points, "points")
     cuts = _cuts(points)
     keep = F.col("widgets") <= cuts.select("cut_high").scalar()
     if sides == "both":
@@ -46,40 +46,24 @@ def trim_widgets(points: DataFrame, sides: str = "upper") -> DataFrame:
     return points.where(keep)
 
 
-def _summary(points: DataFrame, prefix: str, approx: bool = False) -> DataFrame:
-    agg = points.agg(F.avg("widgets").alias(f"{prefix}_mean"), F.min("widgets").alias(f"{prefix}_min"),
-                     F.max("widgets").alias(f"{prefix}_max"), F.count("widgets").alias(f"{prefix}_rows"))
-    qf = approx_quantile_row if approx else quantile_row
-    q = qf(points, "widgets", [0.25, 0.5, 0.75], ["_q1", "_q2", "_q3"])
-    q = q.select(F.col("_q2").alias(f"{prefix}_median"), (F.col("_q3") - F.col("_q1")).alias(f"{prefix}_iqr"))
-    return _beside(agg, q)
-
-
-def _beside(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Columns of the one-row frame ``b`` appended to ``a``, through one scalar subquery."""
-    s = b.select(F.struct(*b.columns).alias("_s")).scalar()
-    return a.select("*", *[s[c].alias(c) for c in b.columns])
-
-
 def widget_profile(spark: SparkSession, data_dir: str, sides: str = "upper", approx: bool = False) -> DataFrame:
     """Mean, median and IQR of widgets before and after trimming, raw extremes and the cuts."""
-    pts = distinct_points(spark, data_dir).select("widgets").where(F.col("widgets").isNotNull())
-    # Read by a dozen aggregates and subqueries: deduplicate once, into the checkpoint folder.
-    checkpoint_root(spark)
-    pts = pts.checkpoint(eager=True)
-    raw = _summary(pts, "raw", approx)
-    if approx:
-        cuts = approx_quantile_row(pts, "widgets", [TRIM_LOW, TRIM_HIGH], ["cut_low", "cut_high"])
-    else:
-        cuts = _cuts(pts)
-    keep = F.col("widgets") <= cuts.select("cut_high").scalar()
+    pts = store(distinct_points(spark, data_dir).select("widgets").where(F.col("widgets").isNotNull()), "widgets")
+    quantiles = approx_quantile_row if approx else quantile_row
+    names = ["q1", "median", "q3"]
+    raw = store(quantiles(pts, "widgets", [0.25, 0.5, 0.75, TRIM_LOW, TRIM_HIGH], [*names, "cut_low", "cut_high"]), "widget-quantiles")
+    keep = F.col("widgets") <= raw.select("cut_high").scalar()
     if sides == "both":
-        keep = keep & (F.col("widgets") >= cuts.select("cut_low").scalar())
-    trimmed = _summary(pts.where(keep), "trimmed", approx)
-    out = _beside(_beside(raw, cuts), trimmed)
-    cols = ["raw_mean", "raw_median", "raw_iqr", "raw_min", "raw_max", "cut_low", "cut_high",
-            "trimmed_mean", "trimmed_median", "trimmed_iqr", F.col("trimmed_rows").cast("bigint").alias("trimmed_rows")]
-    return out.select(*cols)
+        keep = keep & (F.col("widgets") >= raw.select("cut_low").scalar())
+    trimmed = store(quantiles(pts.where(keep), "widgets", [0.25, 0.5, 0.75], names), "widget-quantiles")
+    r, t = (q.select(F.struct("*")).scalar() for q in (raw, trimmed))
+    kept = F.when(keep, F.col("widgets"))
+    sums = pts.agg(F.avg("widgets").alias("raw_mean"), F.min("widgets").alias("raw_min"), F.max("widgets").alias("raw_max"),
+                   F.avg(kept).alias("trimmed_mean"), F.count(kept).alias("trimmed_rows"))
+    return sums.select(
+        "raw_mean", r["median"].alias("raw_median"), (r["q3"] - r["q1"]).alias("raw_iqr"), "raw_min", "raw_max",
+        r["cut_low"].alias("cut_low"), r["cut_high"].alias("cut_high"),
+        "trimmed_mean", t["median"].alias("trimmed_median"), (t["q3"] - t["q1"]).alias("trimmed_iqr"), "trimmed_rows")
 
 
 def widget_profile_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +104,7 @@ def _regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _names(regions: DataFrame) -> DataFrame:
-    return bounded_broadcast(regions.select(F.col("ordinal").alias("_o"), F.col("name")))
+    return regions.select(F.col("ordinal").alias("_o"), F.col("name"))
 
 
 def kept_points(spark: SparkSession, data_dir: str, sides: str = "upper") -> DataFrame:
@@ -258,7 +242,7 @@ def state_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region name with its two-letter code; unknown names give NULL."""
     r = _regions(spark, data_dir).select("name")
     codes = load_table(spark, data_dir, "state_codes").select(F.col("name").alias("_n"), "code")
-    return r.join(bounded_broadcast(codes), F.col("name") == F.col("_n"), "left").select("name", "code")
+    return r.join(codes, F.col("name") == F.col("_n"), "left").select("name", "code")
 
 
 def class_breaks(values: DataFrame, col: str, probs=CLASS_BREAKS) -> DataFrame:
@@ -275,7 +259,7 @@ def class_breaks(values: DataFrame, col: str, probs=CLASS_BREAKS) -> DataFrame:
 def _map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = region_totals(kept_points(spark, data_dir), _regions(spark, data_dir))
     codes = load_table(spark, data_dir, "state_codes").select(F.col("name").alias("_n"), "code")
-    t = totals.join(bounded_broadcast(codes), F.col("state") == F.col("_n"), "left")
+    t = totals.join(codes, F.col("state") == F.col("_n"), "left")
     return t.select("state", "code", scale("total_widgets").alias("total_millions"))
 
 
@@ -287,7 +271,7 @@ def quantile_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region with widgets: code, total in millions and colour class 0..6 (left-closed bins,
     the last including the maximum)."""
-    vals = _map_values(spark, data_dir).checkpoint()  # rows and breaks from the same sums
+    vals = store(_map_values(spark, data_dir), "map-values")  # rows and breaks from the same sums
     inner = [float(p) for p in CLASS_BREAKS[1:-1]]
     breaks = vals.agg(F.percentile(F.col("total_millions"), inner).alias("_b")).select("_b").scalar()
     j = vals.withColumn("_b", breaks)
@@ -300,7 +284,7 @@ def region_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = _regions(spark, data_dir).select("id", "name")
     ch = choropleth_table(spark, data_dir).where(F.col("code").isNotNull()).select(
         F.col("code").alias("_code"), "total_millions", "class")
-    return regions.join(bounded_broadcast(ch), F.col("id") == F.col("_code"), "left").select(
+    return regions.join(ch, F.col("id") == F.col("_code"), "left").select(
         "id", "name", "total_millions", "class")
 
 

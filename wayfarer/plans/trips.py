@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import in_period, ratio, to_local_time, ts_literal
 from wayfarer.operators.history import HIST_FLAGS, HIST_N, bounded_rate, first_n_per_key, flag_of, with_history
-from wayfarer.operators.joins import bounded_broadcast, exclude_flagged
+from wayfarer.operators.joins import exclude_flagged
 from wayfarer.session import fresh_work_dir
 from wayfarer.sources import load_table, save_table
 
@@ -97,7 +97,7 @@ def trip_local_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's request time on its city's wall clock (zone id with DST rules, or fixed offset)."""
     t = dedupe_trips(_trips(spark, data_dir).select("uuid", "city_uuid", "request_at"))
     c = load_table(spark, data_dir, "city").select(F.col("uuid").alias("_city"), "timezone")
-    j = t.join(bounded_broadcast(c), t["city_uuid"] == F.col("_city"), "inner")
+    j = t.join(c, t["city_uuid"] == F.col("_city"), "inner")
     return j.select(F.col("uuid").alias("trip_uuid"), "city_uuid", "timezone",
                     to_local_time("request_at", "timezone").alias("request_at_local"))
 
@@ -112,7 +112,7 @@ def local_month_trips(trips: DataFrame, cities: DataFrame, country: str, start,
     t = t.select("uuid", "driver_uuid", "city_uuid", "request_at")
     c = cities.where(F.col("country_name") == F.lit(country)).select(
         F.col("uuid").alias("_city"), "city_name", "timezone")
-    j = t.join(bounded_broadcast(c), t["city_uuid"] == F.col("_city"), "inner")
+    j = t.join(c, t["city_uuid"] == F.col("_city"), "inner")
     j = j.withColumn("request_at_local", to_local_time("request_at", "timezone"))
     j = j.where(in_period("request_at_local", start, end, "both"))
     return dedupe_trips(j.select("uuid", "driver_uuid", "city_uuid", "city_name", "request_at_local"))

@@ -14,4 +14,4 @@ from wayfarer.sources.tables import (
     read_regions,
     table_path,
 )
-from wayfarer.sources.sinks import save_table, write_csv, write_table
+from wayfarer.sources.sinks import save_table, store, write_csv, write_table

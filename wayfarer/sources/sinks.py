@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from wayfarer.session import fresh_work_dir
+
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Create catalog table ``name`` from ``df``; fails if the table already exists."""
@@ -17,6 +19,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a new parquet table in the shared work folder.
+
+    It is computed once however often it is read, and Spark knows its size in bytes when it
+    chooses how to join it.
+    """
+    return write_table(df, fresh_work_dir(df.sparkSession, purpose))
+
+
 def write_csv(df: DataFrame, path: str, order_by: list[str | Column], mode: str = "errorifexists") -> None:
     """Write a report as CSV with a header, rows sorted by ``order_by``.
 

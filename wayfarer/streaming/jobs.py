@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.columns import in_period, nan_to_null, ratio, to_local_time
-from wayfarer.operators.joins import bounded_broadcast
 from wayfarer.operators.spatial import assign_region
 from wayfarer.plans.accidents import PER_MILLION, parse_accidents
 from wayfarer.plans.regions import invalid_points, valid_coordinates
@@ -41,7 +40,7 @@ def _test_driver_rule(stream: DataFrame, drivers: DataFrame) -> DataFrame:
         return stream
     if facts["nn"] > 0:
         return stream.where(F.lit(False))
-    kept = stream.join(bounded_broadcast(flagged), F.col("driver_uuid") == F.col("_flagged"), "left_anti")
+    kept = stream.join(flagged, F.col("driver_uuid") == F.col("_flagged"), "left_anti")
     return kept.where(F.col("driver_uuid").isNotNull())
 
 
@@ -114,7 +113,7 @@ def city_month_trips_per_driver_stream(spark: SparkSession, data_dir: str, sourc
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA)
     cities = load_table(spark, data_dir, "city").where(F.col("country_name") == F.lit(country)).select(
         F.col("uuid").alias("_city"), "city_name", "timezone")
-    t = trips.join(bounded_broadcast(cities), F.col("city_uuid") == F.col("_city"), "inner")
+    t = trips.join(cities, F.col("city_uuid") == F.col("_city"), "inner")
     t = t.withColumn("_local", to_local_time("request_at", "timezone")).where(F.col("_local").isNotNull())
     t = t.select("uuid", "driver_uuid", "city_name", F.trunc("_local", "month").alias("month"))
     per_driver = t.dropDuplicates(["uuid"]).groupBy("city_name", "month", "driver_uuid").agg(
