@@ -4,6 +4,7 @@ import pytest
 from tests.conftest import duck_for, scale_dir
 from tests.helpers import assert_same_rows
 from wayfarer.plans import accidents as A
+from wayfarer.sources import load_table
 
 CASES = [
     (A.clean_accidents, A.CLEAN_ACCIDENTS_SQL),
@@ -13,6 +14,8 @@ CASES = [
     (A.accident_rate_by_segment, A.ACCIDENT_RATE_BY_SEGMENT_SQL),
     (A.accident_rate_by_city, A.ACCIDENT_RATE_BY_CITY_SQL),
     (A.accident_rate_by_product, A.ACCIDENT_RATE_BY_PRODUCT_SQL),
+    (A.accident_rate_by_city_month, A.ACCIDENT_RATE_BY_CITY_MONTH_SQL),
+    (A.city_accident_ratio_adjusted, A.CITY_ACCIDENT_RATIO_ADJUSTED_SQL),
     (A.accident_rate_all_dimensions, A.ACCIDENT_RATE_ALL_DIMENSIONS_SQL),
     (A.accident_rate_box_by_product, A.ACCIDENT_RATE_BOX_BY_PRODUCT_SQL),
     (A.accident_lag_features, A.ACCIDENT_LAG_FEATURES_SQL),
@@ -105,3 +108,16 @@ def test_model_and_r2_agree(spark):
     a, p = pred["actual"].to_numpy(), pred["predicted"].to_numpy()
     expected = 1 - ((a - p) ** 2).sum() / ((a - a.mean()) ** 2).sum()
     assert r2["r2"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_report_from_csv_equals_tables(spark, tmp_path):
+    """The report of an extract, its columns reordered, is that of the table it was made from."""
+    d = scale_dir("odd")
+    raw = load_table(spark, d, "accidents_raw")
+    raw.select(*reversed(raw.columns)).write.option("header", True).option("escape", '"').csv(str(tmp_path / "extract"))
+    report = A.accident_report(spark, str(tmp_path / "extract"), str(tmp_path / "out"))
+    assert_same_rows(report.where("dimension != 'forecast'"), A.accident_rate_all_dimensions(spark, d).toPandas())
+    expected = [r["predicted_rate"] for r in A.accident_ar_forecast(spark, d).collect() if r["predicted_rate"] is not None]
+    assert [r["Accident_Rate"] for r in report.where("dimension = 'forecast'").collect()] == pytest.approx(expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/rejected")), A.accident_rows_rejected(spark, d).toPandas())
+    assert spark.read.parquet(str(tmp_path / "out/boxes")).count() == A.accident_rate_by_product(spark, d).count()

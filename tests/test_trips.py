@@ -16,6 +16,7 @@ CASES = [
     (T.cancellation_rate_table, T.CANCELLATION_RATE_TABLE_SQL),
     (T.cancellation_rate_latest100, T.CANCELLATION_RATE_LATEST100_SQL),
     (T.driver_trip_history_counts, T.DRIVER_TRIP_HISTORY_COUNTS_SQL),
+    (T.driver_retention_cohorts, T.DRIVER_RETENTION_COHORTS_SQL),
     (T.first_n_trips_per_driver, T.FIRST_N_TRIPS_PER_DRIVER_SQL),
 ]
 

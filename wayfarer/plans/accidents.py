@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import nan_to_null, parse_date, parse_number, rate, strip_prefix
@@ -14,7 +14,7 @@ from wayfarer.operators.quantiles import exact_quantiles
 from wayfarer.operators.regression import fit_one_hot, fit_ridge, one_hot, predict, r2_frame
 from wayfarer.operators.split import assign_folds, train_test_split
 from wayfarer.session import checkpoint_root, fresh_work_dir
-from wayfarer.sources import load_table, store, write_table
+from wayfarer.sources import ACCIDENTS_RAW_SCHEMA, load_table, read_csv_text, store, write_table
 
 RATE_CAP = 2000.0          # accidents per million miles; rows at or above it are implausible
 PER_MILLION = 1_000_000.0
@@ -87,9 +87,9 @@ def accident_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- rates by dimension -----------------------------------------------------------------------
 
-def rate_by(clean: DataFrame, by: str) -> DataFrame:
+def rate_by(clean: DataFrame, *by: str) -> DataFrame:
     """Sums of miles and accidents per group and their ratio per million miles (ratio of sums)."""
-    g = clean.groupBy(by).agg(F.sum("Miles").alias("Miles"), F.sum("Reported_Accidents").alias("Reported_Accidents"))
+    g = clean.groupBy(*by).agg(F.sum("Miles").alias("Miles"), F.sum("Reported_Accidents").alias("Reported_Accidents"))
     return g.withColumn("Accident_Rate", rate("Reported_Accidents", "Miles", PER_MILLION))
 
 
@@ -118,7 +118,12 @@ DIMENSIONS = (("month", "Month_Ending"), ("segment", "Segment"), ("city", "City"
 
 def accident_rate_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four rate tables in one scan (grouping sets), keyed by (dimension, value as text)."""
-    clean = _clean(spark, data_dir).select(
+    return rate_tables(_clean(spark, data_dir))
+
+
+def rate_tables(clean: DataFrame) -> DataFrame:
+    """Rates of clean reports by each of DIMENSIONS: ``dimension, value, Miles, Reported_Accidents, Accident_Rate``."""
+    clean = clean.select(
         F.date_format("Month_Ending", "yyyy-MM-dd").alias("Month_Ending"), "Segment",
         F.col("City").cast("string").alias("City"), F.col("Product").cast("string").alias("Product"),
         "Miles", "Reported_Accidents")
@@ -135,6 +140,25 @@ def accident_rate_all_dimensions(spark: SparkSession, data_dir: str) -> DataFram
                     rate("Reported_Accidents", "Miles", PER_MILLION).alias("Accident_Rate"))
 
 
+def accident_rate_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per million miles for each city and month with clean reports."""
+    return rate_by(_clean(spark, data_dir), "City", "Month_Ending")
+
+
+def city_accident_ratio_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's accidents, relative to those expected from the common rates of its segments and products.
+
+    Reports are summed per city, segment and product first, so the common rates are taken over at
+    most one row per city.
+    """
+    cells = rate_by(_clean(spark, data_dir), "City", "Segment", "Product")
+    pair = Window.partitionBy("Segment", "Product")
+    expected = F.col("Miles") * F.sum("Reported_Accidents").over(pair) / F.sum("Miles").over(pair)
+    cities = cells.withColumn("_expected", expected).groupBy("City").agg(
+        F.sum("Reported_Accidents").alias("Reported_Accidents"), F.sum("_expected").alias("expected_accidents"))
+    return cities.withColumn("accident_ratio", F.try_divide("Reported_Accidents", "expected_accidents"))
+
+
 # -- box statistics ---------------------------------------------------------------------------
 
 def box_stats(df: DataFrame, by: str, value: str, whis: float = 1.5) -> DataFrame:
@@ -160,7 +184,12 @@ def box_stats(df: DataFrame, by: str, value: str, whis: float = 1.5) -> DataFram
 
 def accident_rate_box_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of per-report accident rates for each product."""
-    c = _clean(spark, data_dir).withColumn("rate", rate("Reported_Accidents", "Miles", PER_MILLION))
+    return rate_boxes(_clean(spark, data_dir))
+
+
+def rate_boxes(clean: DataFrame) -> DataFrame:
+    """Box statistics of the rates of clean reports, by product."""
+    c = clean.withColumn("rate", rate("Reported_Accidents", "Miles", PER_MILLION))
     return box_stats(c, "Product", "rate").select("Product", "n", "q1", "median", "q3", "whisker_low",
                                                   "whisker_high", "outliers")
 
@@ -203,6 +232,30 @@ def accident_history_with_forecast(spark: SparkSession, data_dir: str, p: int =
                                       F.lit(True).alias("is_forecast")))
 
 
+# -- report from a delivered file -------------------------------------------------------------
+
+def accident_report(spark: SparkSession, csv_path: str, write_to: str | None = None) -> DataFrame:
+    """All rate tables and next month's forecast from a CSV extract with a header.
+
+    Returns the rows of ``rate_tables`` and one of dimension ``forecast``, unless the series is too
+    short for one. Clean reports, rejected ones with the first rule they break, and box statistics
+    by product are written to the parquet tables ``clean``, ``rejected`` and ``boxes`` in the folder
+    ``write_to``, by default a new one. Columns may come in any order; an empty field is missing.
+    """
+    write_to = write_to or fresh_work_dir(spark, "accident-report")
+    text = read_csv_text(spark, csv_path)
+    raw = text.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in ACCIDENTS_RAW_SCHEMA])
+    parsed = store(parse_accidents(raw), "parsed-accidents")
+    write_table(parsed.where(F.col("reason").isNotNull()).select("report_id", "reason"), f"{write_to}/rejected")
+    clean = write_table(parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), f"{write_to}/clean")
+    write_table(rate_boxes(clean), f"{write_to}/boxes")
+    forecast = forecast_next(monthly_rates(clean), [], "Month_Ending", "rate", AR_ORDER).where(F.col("predicted_rate").isNotNull())
+    nothing = F.lit(None).cast("double")
+    return rate_tables(clean).unionByName(forecast.select(
+        F.lit("forecast").alias("dimension"), F.date_format("Month_Ending", "yyyy-MM-dd").alias("value"), nothing.alias("Miles"),
+        nothing.alias("Reported_Accidents"), F.col("predicted_rate").alias("Accident_Rate")))
+
+
 # -- ridge model ------------------------------------------------------------------------------
 
 def encoded_reports(clean: DataFrame):
@@ -342,6 +395,12 @@ SELECT {col}, sum(Miles) AS Miles, sum(Reported_Accidents) AS Reported_Accidents
 FROM clean GROUP BY {col}"""
 
 
+ACCIDENT_RATE_BY_CITY_MONTH_SQL = _rate_sql("City, Month_Ending")
+CITY_ACCIDENT_RATIO_ADJUSTED_SQL = _PARSED + """,
+common AS (SELECT Segment, Product, sum(Reported_Accidents) / sum(Miles) AS r FROM clean GROUP BY ALL)
+SELECT City, sum(Reported_Accidents) AS Reported_Accidents, sum(Miles * r) AS expected_accidents,
+       sum(Reported_Accidents) / nullif(sum(Miles * r), 0) AS accident_ratio
+FROM clean JOIN common USING (Segment, Product) GROUP BY City"""
 ACCIDENT_RATE_BY_MONTH_SQL = _rate_sql("Month_Ending")
 ACCIDENT_RATE_BY_SEGMENT_SQL = _rate_sql("Segment")
 ACCIDENT_RATE_BY_CITY_SQL = _rate_sql("City")

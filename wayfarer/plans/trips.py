@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import in_period, ratio, to_local_time, ts_literal
@@ -183,6 +183,22 @@ def cancellation_rates(trips: DataFrame, drivers: DataFrame, n: int = 100, end:
     return out.unionByName(none)
 
 
+def driver_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the real drivers who began in each month, how many drive in each later month.
+
+    Trips are first reduced to one row per driver and month, which all later steps work on.
+    """
+    trips = _trips(spark, data_dir).where("driver_uuid is not null and request_at is not null")
+    active = trips.select("driver_uuid", F.trunc(F.to_date("request_at"), "month").alias("month")).distinct()
+    tests = _drivers(spark, data_dir).where("is_test_account").select(F.col("uuid").alias("driver_uuid"))
+    active = active.join(tests, "driver_uuid", "left_anti").withColumn("cohort", F.min("month").over(Window.partitionBy("driver_uuid")))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    counts = active.groupBy("cohort", since).agg(F.count("*").alias("active_drivers"))
+    began = F.max(F.when(F.col("months_since") == 0, F.col("active_drivers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_drivers", began).select(
+        "cohort", "months_since", "cohort_drivers", "active_drivers", (F.col("active_drivers") / F.col("cohort_drivers")).alias("retention"))
+
+
 def cancellation_rate_table(spark: SparkSession, data_dir: str, n: int = 100, save_as: str | None = None) -> DataFrame:
     """Per trip: the driver's cancelled share so far and over the driver's earliest ``n`` trips so far.
 
@@ -369,3 +385,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY driver_uuid ORDER BY request_at,
 SELECT driver_uuid, uuid AS trip_uuid, CAST(rn AS INTEGER) AS trip_rank, request_at, status
 FROM r WHERE rn <= 100
 """
+
+DRIVER_RETENTION_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT driver_uuid, CAST(date_trunc('month', request_at) AS DATE) AS month FROM trips
+  WHERE driver_uuid IS NOT NULL AND request_at IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM driver d WHERE d.uuid = trips.driver_uuid AND d.is_test_account)),
+began AS (SELECT driver_uuid, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_drivers FROM began GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_drivers,
+       count(*) AS active_drivers, count(*) / cohort_drivers AS retention
+FROM active JOIN began USING (driver_uuid) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_drivers"""

@@ -11,6 +11,7 @@ from wayfarer.sources.tables import (
     TRIPS_SCHEMA,
     load_table,
     read_csv,
+    read_csv_text,
     read_regions,
     table_path,
 )

@@ -115,3 +115,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV with a header, all columns as text and found by name; quoted fields may hold line breaks.
+
+    Because of those, a file is read by one task: deliver large extracts as many files.
+    """
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
