@@ -22,6 +22,7 @@ CASES = [
     (R.choropleth_table, R.CHOROPLETH_TABLE_SQL),
     (R.quantile_class_breaks, R.QUANTILE_CLASS_BREAKS_SQL),
     (R.region_map_features, R.REGION_MAP_FEATURES_SQL),
+    (R.region_assignment_crosscheck, R.REGION_ASSIGNMENT_CROSSCHECK_SQL),
 ]
 
 

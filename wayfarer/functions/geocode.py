@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +37,12 @@ def response_problem(c: str | Column) -> Column:
     """``'missing'`` for NULL, ``'malformed'`` for text that is not a JSON array, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c.isNull(), F.lit("missing")).when(parse_response(c).isNull(), F.lit("malformed"))
+
+
+def composed(c: str | Column) -> Column:
+    """The text in Unicode's composed form (NFC), for which Spark has no function."""
+    @F.pandas_udf("string")
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return normalize(c)

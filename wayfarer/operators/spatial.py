@@ -80,7 +80,7 @@ def assign_region(points: DataFrame, regions: DataFrame, lng: str = "lng", lat:
                   how: str = "inner", cell: float = DEFAULT_CELL, out: str = "ordinal") -> DataFrame:
     """Add ``out``: the lowest ordinal of the regions strictly containing each point.
 
-    Points must have non-NULL, non-NaN coordinates. ``how="inner"`` drops points inside no
+    A point with a NULL coordinate is in no region; NaN must be made NULL. ``how="inner"`` drops points inside no
     region; ``how="left"`` keeps them with NULL.
     """
     index = store(build_region_index(regions, cell), "region-index")

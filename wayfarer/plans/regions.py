@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import nan_to_null, scale, ts_literal
-from wayfarer.functions.geocode import is_region_result, parse_response, response_problem, result_region
+from wayfarer.functions.geocode import composed, is_region_result, parse_response, response_problem, result_region
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
 from wayfarer.operators.spatial import assign_region
 from wayfarer.session import fresh_work_dir
-from wayfarer.sources import load_table, read_csv, store, write_csv, write_table
+from wayfarer.sources import POINTS_SCHEMA, load_table, read_csv, read_regions, store, write_csv, write_geojson, write_table
 
 TRIM_LOW, TRIM_HIGH = 0.005, 0.995
 CLASS_BREAKS = (0.0, 0.3, 0.6, 0.75, 0.9, 0.95, 0.99, 1.0)
@@ -21,8 +21,12 @@ CLASS_BREAKS = (0.0, 0.3, 0.6, 0.75, 0.9, 0.95, 0.99, 1.0)
 
 def distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points once per point id (repeats are identical rows); NaN widgets read as NULL."""
-    p = load_table(spark, data_dir, "points").dropDuplicates(["point_id"])
-    return p.withColumn("widgets", nan_to_null("widgets"))
+    return once_per_id(load_table(spark, data_dir, "points"))
+
+
+def once_per_id(points: DataFrame) -> DataFrame:
+    """Points once per point id; NaN widgets read as NULL."""
+    return points.dropDuplicates(["point_id"]).withColumn("widgets", nan_to_null("widgets"))
 
 
 def valid_coordinates() -> Column:
@@ -109,8 +113,12 @@ def _names(regions: DataFrame) -> DataFrame:
 
 def kept_points(spark: SparkSession, data_dir: str, sides: str = "upper") -> DataFrame:
     """Distinct points with widgets inside the cuts and valid coordinates."""
-    pts = distinct_points(spark, data_dir).where(F.col("widgets").isNotNull())
-    return trim_widgets(pts, sides).where(valid_coordinates())
+    return usable_points(distinct_points(spark, data_dir), sides)
+
+
+def usable_points(points: DataFrame, sides: str = "upper") -> DataFrame:
+    """Those of distinct points with widgets inside the cuts and valid coordinates."""
+    return trim_widgets(points.where(F.col("widgets").isNotNull()), sides).where(valid_coordinates())
 
 
 def region_totals(points: DataFrame, regions: DataFrame) -> DataFrame:
@@ -229,6 +237,22 @@ def geocode_first_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode_totals(spark, data_dir, first_only=True)
 
 
+def region_assignment_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and widgets by the region that boundaries give and the one the geocoder's latest response names.
+
+    Covers all points with a response. NULL stands for no region; names are compared in composed form.
+    """
+    r = parse_response("response")
+    named = latest_responses(_geocodes(spark, data_dir)).select("point_id", result_region(F.get(F.filter(r, is_region_result), 0)).alias("geocoded_state"))
+    pts = distinct_points(spark, data_dir).join(named, "point_id")
+    regions = _regions(spark, data_dir)
+    placed = assign_region(pts.withColumns({c: nan_to_null(c) for c in ("lng", "lat")}), regions, how="left")
+    pairs = placed.groupBy("ordinal", "geocoded_state").agg(F.count("*").alias("points"), F.sum(F.coalesce("widgets", F.lit(0.0))).alias("widgets"))
+    pairs = pairs.join(_names(regions), F.col("ordinal") == F.col("_o"), "left")
+    return pairs.groupBy(composed("name").alias("boundary_state"), composed("geocoded_state").alias("geocoded_state")).agg(
+        F.sum("points").alias("points"), F.sum("widgets").alias("widgets"))
+
+
 def geocode_response_rejects(spark: SparkSession, data_dir: str, quarantine_to: str | None = None) -> DataFrame:
     """Stored responses that cannot be read: ``missing`` (NULL) or ``malformed``; optionally written."""
     g = _geocodes(spark, data_dir)
@@ -258,7 +282,12 @@ def class_breaks(values: DataFrame, col: str, probs=CLASS_BREAKS) -> DataFrame:
 
 def _map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = region_totals(kept_points(spark, data_dir), _regions(spark, data_dir))
-    codes = load_table(spark, data_dir, "state_codes").select(F.col("name").alias("_n"), "code")
+    return in_millions(totals, load_table(spark, data_dir, "state_codes"))
+
+
+def in_millions(totals: DataFrame, codes: DataFrame) -> DataFrame:
+    """Regional totals with the region's code, if it has one: ``state, code, total_millions``."""
+    codes = codes.select(F.col("name").alias("_n"), "code")
     t = totals.join(codes, F.col("state") == F.col("_n"), "left")
     return t.select("state", "code", scale("total_widgets").alias("total_millions"))
 
@@ -271,7 +300,12 @@ def quantile_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region with widgets: code, total in millions and colour class 0..6 (left-closed bins,
     the last including the maximum)."""
-    vals = store(_map_values(spark, data_dir), "map-values")  # rows and breaks from the same sums
+    return with_classes(_map_values(spark, data_dir))
+
+
+def with_classes(values: DataFrame) -> DataFrame:
+    """Colour class of each of the regional totals ``state, code, total_millions``."""
+    vals = store(values, "map-values")  # rows and breaks from the same sums
     inner = [float(p) for p in CLASS_BREAKS[1:-1]]
     breaks = vals.agg(F.percentile(F.col("total_millions"), inner).alias("_b")).select("_b").scalar()
     j = vals.withColumn("_b", breaks)
@@ -281,13 +315,37 @@ def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region with the map value bound by code; regions without data remain, empty."""
-    regions = _regions(spark, data_dir).select("id", "name")
-    ch = choropleth_table(spark, data_dir).where(F.col("code").isNotNull()).select(
-        F.col("code").alias("_code"), "total_millions", "class")
-    return regions.join(ch, F.col("id") == F.col("_code"), "left").select(
+    return bind_values(_regions(spark, data_dir), choropleth_table(spark, data_dir)).select(
         "id", "name", "total_millions", "class")
 
 
+def bind_values(regions: DataFrame, classes: DataFrame) -> DataFrame:
+    """All regions, with total and class where ``classes`` has the region's id as code."""
+    values = classes.select(F.col("code").alias("_code"), "total_millions", "class")
+    return regions.join(values, F.col("id") == F.col("_code"), "left").drop("_code")
+
+
+def widget_map(spark: SparkSession, points_csv: str, boundaries: str, codes: DataFrame, folder: str | None = None) -> DataFrame:
+    """The widget map from delivered files: a CSV of points and a GeoJSON file of boundaries.
+
+    Writes to ``folder``, a new one by default: ``rejects`` (points with unusable coordinates or
+    widgets, with reasons), ``totals`` (a CSV sorted by state) and ``map.geojson`` (every region
+    with its total and class). Returns the map's regions with their numbers of parts and holes.
+    """
+    folder = folder or fresh_work_dir(spark, "widget-map")
+    points = store(once_per_id(read_csv(spark, points_csv, POINTS_SCHEMA)), "points")
+    regions = store(read_regions(spark, boundaries), "regions")
+    write_table(invalid_points(points), f"{folder}/rejects")
+    totals = store(region_totals(usable_points(points), regions), "region-totals")
+    write_csv(totals, f"{folder}/totals", ["state"])
+    features = store(bind_values(regions, with_classes(in_millions(totals, codes))), "map-regions")
+    write_geojson(features, f"{folder}/map.geojson", ["name", "total_millions", "class"])
+    rings = F.aggregate("geometry", F.lit(0), lambda n, part: n + F.size(part))
+    parts = F.size("geometry")
+    return features.select("id", "name", F.coalesce(parts, F.lit(0)).alias("parts"), F.coalesce(rings - parts, F.lit(0)).alias("holes"),
+                           "total_millions", "class")
+
+
 # -- reference SQL (DuckDB dialect) -----------------------------------------------------------
 # NaN is also recognised through its text form: DuckDB's isnan misses some stored NaN values.
 # Containment is stated without a grid: bounding-box candidates, then every edge of the part.
@@ -433,6 +491,16 @@ GROUP BY mf.state
 """
 
 
+REGION_ASSIGNMENT_CROSSCHECK_SQL = _POINTS + _inside("valid") + _GEO.replace("WITH g", ", g", 1) + """
+, latest AS (SELECT DISTINCT ON (point_id) point_id, fetched_at, response FROM geocodes ORDER BY point_id, fetched_at DESC, response ASC NULLS LAST),
+named AS (SELECT l.point_id, (SELECT arg_min(coalesce(m.state, ''), m.result_index) FROM m
+                              WHERE m.point_id = l.point_id AND m.fetched_at = l.fetched_at AND m.response = l.response) AS state FROM latest l)
+SELECT nfc_normalize(r.name) AS boundary_state, nfc_normalize(n.state) AS geocoded_state,
+       count(*) AS points, sum(coalesce(p.widgets, 0)) AS widgets
+FROM pts p JOIN named n USING (point_id) LEFT JOIN assigned_valid a USING (point_id) LEFT JOIN regions r ON r.ordinal = a.ordinal
+GROUP BY ALL
+"""
+
 GEOCODE_STATE_TOTALS_SQL = _geo_totals_sql(False)
 GEOCODE_FIRST_MATCH_TOTALS_SQL = _geo_totals_sql(True)
 

@@ -12,7 +12,8 @@ from wayfarer.sources.tables import (
     load_table,
     read_csv,
     read_csv_text,
+    read_geojson,
     read_regions,
     table_path,
 )
-from wayfarer.sources.sinks import save_table, store, write_csv, write_table
+from wayfarer.sources.sinks import save_table, store, write_csv, write_geojson, write_table

@@ -1,8 +1,9 @@
-"""Writers: catalog tables, parquet tables and sorted CSV reports."""
+"""Writers: catalog tables, parquet tables, sorted CSV reports and GeoJSON maps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wayfarer.session import fresh_work_dir
 
@@ -36,3 +37,26 @@ def write_csv(df: DataFrame, path: str, order_by: list[str | Column], mode: str
     group); ``coalesce(1)`` after the sort keeps the order and yields one file.
     """
     df.orderBy(*order_by).coalesce(1).write.mode(mode).option("header", True).csv(path)
+
+
+def write_geojson(regions: DataFrame, path: str, properties: list[str], mode: str = "errorifexists") -> None:
+    """Write regions as one GeoJSON FeatureCollection, in order of ``ordinal``.
+
+    A region of one part becomes a Polygon, any other a MultiPolygon; one without geometry has
+    null. ``properties`` names the columns that each feature carries. The file has a line for each
+    region and is written by one task, line by line.
+    """
+    def shape(kind: str, coordinates: Column) -> Column:
+        return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
+
+    parts = F.col("geometry")
+    geometry = F.when(F.size(parts) == 1, shape("Polygon", F.get(parts, 0))).when(parts.isNotNull(), shape("MultiPolygon", parts))
+    attributes = F.to_json(F.struct(*properties), {"ignoreNullFields": "false"})
+    name = F.get(F.split(F.to_json(F.array("id")), r"^\[|\]$"), 1)
+    comma = F.when(F.row_number().over(Window.orderBy("ordinal")) > 1, ",").otherwise("")
+    feature = F.concat(comma, F.lit('{"type":"Feature","id":'), name, F.lit(',"properties":'), attributes,
+                       F.lit(',"geometry":'), F.coalesce(geometry, F.lit("null")), F.lit("}"))
+    one = regions.sparkSession.range(1)
+    lines = (one.select(F.lit(0).alias("place"), F.lit(0).alias("ordinal"), F.lit('{"type":"FeatureCollection","features":[').alias("line"))
+             .unionAll(regions.select(F.lit(1), "ordinal", feature)).unionAll(one.select(F.lit(2), F.lit(0), F.lit("]}"))))
+    lines.repartition(1).sortWithinPartitions("place", "ordinal").select("line").write.mode(mode).text(path)

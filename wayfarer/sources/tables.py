@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DRIVER_SCHEMA = T.StructType([
@@ -73,6 +74,9 @@ GEOCODES_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampNTZType()),
 ])
 
+FEATURE_COLLECTION_SCHEMA = ("features array<struct<id:string,properties:struct<name:string>,"
+                             "geometry:struct<type:string,coordinates:string>>>")
+
 SCHEMAS = {
     "driver": DRIVER_SCHEMA,
     "city": CITY_SCHEMA,
@@ -103,17 +107,37 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
-    """Region boundaries with the declared nested geometry schema (parquet, or JSON lines)."""
+    """Region boundaries with the declared nested geometry schema: GeoJSON, JSON lines or parquet,
+    by the path's ending."""
+    if path.endswith(".geojson"):
+        return read_geojson(spark, path)
     if path.endswith(".json") or path.endswith(".jsonl"):
         return spark.read.schema(REGIONS_SCHEMA).json(path)
     return spark.read.schema(REGIONS_SCHEMA).parquet(path)
 
 
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Regions from one GeoJSON FeatureCollection; a feature's position is its ordinal.
+
+    A Polygon is a region of one part. A feature whose geometry is missing or of another type has
+    none here. A file that is not JSON raises an error.
+    """
+    found = spark.read.schema(FEATURE_COLLECTION_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    shape, coordinates = F.col("f.geometry.type"), F.col("f.geometry.coordinates")
+    geometry = (F.when(shape == "Polygon", F.array(F.from_json(coordinates, GEOMETRY_TYPE.elementType)))
+                .when(shape == "MultiPolygon", F.from_json(coordinates, GEOMETRY_TYPE)))
+    return found.select(F.posexplode("features").alias("ordinal", "f")).select(
+        "ordinal", F.col("f.properties.name").alias("name"), F.col("f.id").alias("id"), geometry.alias("geometry"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A CSV with a header. Pass a schema for production reads; inference costs a pass."""
+    """A CSV with a header. Pass a schema for production reads; inference costs a pass.
+
+    A header that names other columns than the schema, or in another order, raises an error.
+    """
     reader = spark.read.option("header", True)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
