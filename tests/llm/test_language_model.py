@@ -52,6 +52,22 @@ def test_filter_reads_counts_on_its_scale(spark):
     assert (f.levels(r.integers(0, 2**63, 20_000).astype(np.uint64)) > 0).mean() < 0.05
 
 
+def test_pairs_seen_once_count_whatever_the_filter_may_hold(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_texts(), "doc_id long, text string")
+    train = F.coalesce(F.col("doc_id") % 10, F.lit(1)) != 0
+    grams = lm._count_grams(docs.where(train)).cache()
+    once = np.array([r.gram for r in grams.where("pair and n = 1").collect()], np.int64).view(np.uint64)
+    assert len(once) > 100 and (lm._build_filter(grams).levels(once) > 0).all()
+
+    whole = lm.score_texts(docs, train).collect()
+    monkeypatch.setattr(lm, "MAX_FILTER_BYTES", 2000)
+    assert len(lm._shares(grams)) > 2
+    assert sum(e for _, _, e in lm._shares(grams)) == grams.agg(F.sum(lm._entries())).first()[0]
+    parts = lm.score_texts(docs, train).collect()
+    for a, b in zip(*(sorted(x, key=lambda r: (str(r.doc_id), r.base_score)) for x in (whole, parts)), strict=True):
+        assert a[:4] == b[:4] and a.score == pytest.approx(b.score, rel=0.02)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert lm.score_texts(docs.limit(0), F.lit(True)).collect() == []
