@@ -27,6 +27,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
+#: Where a value begins within a candidate that also holds its name; signs at the end are padding.
+_NAMED = re.compile(r"=+(?!=|$)")
 _SENSITIVE = re.compile(r"(auth\w*|bearer|credentials?|private|pass\w*|pwd|secret\w*|token|key|signature|cookie|session\w*)[^\w\n]{1,6}$", re.ASCII | re.IGNORECASE)
 
 #: Words that names in source code and settings are made of.
@@ -75,11 +77,14 @@ def find_spans(text: str, novelty: _Novelty) -> list[tuple[str, int, int, float]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     spans = [(*f, novelty(text, *f[1:])) for f in found]
     for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
-        if any(a < end and start < z for _, a, z in found) or not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
-            continue
-        if _SENSITIVE.search(text[max(0, start - 40):start]) and (n := novelty(text, start, end)) >= MIN_NOVELTY:
-            spans.append(("novel", start, end, n))
+        end = m.end()
+        for start in (m.start(), *(v.end() + m.start() for v in _NAMED.finditer(m[0]))):
+            value = text[start:end]
+            if len(value) < 16 or any(a < end and start < z for _, a, z in found) or not re.search(r"[0-9]", value) or not re.search(r"[A-Za-z]", value):
+                continue
+            if _SENSITIVE.search(text[max(0, start - 40):start]) and (n := novelty(text, start, end)) >= MIN_NOVELTY:
+                spans.append(("novel", start, end, n))
+                break
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
