@@ -71,6 +71,15 @@ class _Novelty:
         return (len(self.size.compress(around + span.encode())) - len(self.size.compress(around))) / len(span)
 
 
+def _covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
+    """Whether the spans hold all characters from start to end."""
+    for _, a, z in sorted((s for s in spans if s[1] < end and start < s[2]), key=lambda s: s[1]):
+        if a > start:
+            return False
+        start = max(start, z)
+    return start >= end
+
+
 def find_spans(text: str, novelty: _Novelty) -> list[tuple[str, int, int, float]]:
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
@@ -80,7 +89,7 @@ def find_spans(text: str, novelty: _Novelty) -> list[tuple[str, int, int, float]
         end = m.end()
         for start in (m.start(), *(v.end() + m.start() for v in _NAMED.finditer(m[0]))):
             value = text[start:end]
-            if len(value) < 16 or any(a < end and start < z for _, a, z in found) or not re.search(r"[0-9]", value) or not re.search(r"[A-Za-z]", value):
+            if len(value) < 16 or _covered(start, end, found) or not re.search(r"[0-9]", value) or not re.search(r"[A-Za-z]", value):
                 continue
             if _SENSITIVE.search(text[max(0, start - 40):start]) and (n := novelty(text, start, end)) >= MIN_NOVELTY:
                 spans.append(("novel", start, end, n))
