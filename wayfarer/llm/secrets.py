@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -22,6 +23,8 @@ KINDS = ("assign", "access", "hex", "novel")
 MASK = "[SECRET]"
 #: Bytes a character must add at least, characters of surroundings on each side that prime the compressor.
 MIN_NOVELTY, AROUND = 0.6, 256
+#: Characters that are compressed at once, at most.
+PIECE = 4096
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -65,10 +68,15 @@ class _Novelty:
         self.size = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_dict_id=False)
 
     def __call__(self, text: str, start: int, end: int) -> float:
-        """Compressed bytes that the span adds to its surroundings, for each of its characters."""
-        span = text[start:min(end, start + 4096)]
-        around = (text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]).replace(span, "").encode(errors="replace")
-        return (len(self.size.compress(around + span.encode())) - len(self.size.compress(around))) / len(span)
+        """Compressed bytes that the span adds to its surroundings, for each of its characters; of a long span, those of its newest piece."""
+        around = text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]
+        pieces = -(-(end - start) // PIECE)
+        cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
+        return max(self._added(around, text[a:z]) for a, z in pairwise(cuts))
+
+    def _added(self, around: str, piece: str) -> float:
+        primer = around.replace(piece, "").encode(errors="replace")
+        return (len(self.size.compress(primer + piece.encode())) - len(self.size.compress(primer))) / len(piece)
 
 
 def _covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
