@@ -13,6 +13,7 @@ from wayfarer.llm.language_model import score_texts
 from wayfarer.llm.languages import fit_languages, predict_languages
 from wayfarer.llm.mixing import mix_sources
 from wayfarer.llm.near_duplicates import near_duplicates
+from wayfarer.llm.repetition import repeated_runs
 from wayfarer.llm.secrets import find_secrets
 from wayfarer.llm.token_counts import read_vocabulary, token_counts
 from wayfarer.llm.toxicity import fit_toxicity, score_toxicity
@@ -105,3 +106,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and its edited form, and their likeness."""
     return fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
+def document_repeats(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the longest, and digests of all runs and of the text without repeats."""
+    found, runs = repeated_runs(docs), F.col("runs")
+    longest = F.col("longest")
+    order = F.transform(runs, lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    found = found.withColumn("longest", F.array_max(order))
+    length, period = longest["length"], -longest["period"]
+    lines = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-longest["start"]).alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(length * 1000 / period).alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
