@@ -15,9 +15,11 @@ from wayfarer.llm.mixing import mix_sources
 from wayfarer.llm.near_duplicates import near_duplicates
 from wayfarer.llm.repetition import repeated_runs
 from wayfarer.llm.secrets import find_secrets
+from wayfarer.llm.simhash import simhash_groups
 from wayfarer.llm.token_counts import read_vocabulary, token_counts
 from wayfarer.llm.toxicity import fit_toxicity, score_toxicity
 from wayfarer.llm.warc import read_archives, write_archives
+from wayfarer.llm.whitening import whiten
 from wayfarer.session import fresh_work_dir
 from wayfarer.sources.tables import table_path
 
@@ -118,3 +120,14 @@ def document_repeats(docs: DataFrame) -> DataFrame:
     lines = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
     return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-longest["start"]).alias("start"), length.alias("length"), period.alias("period"),
                         F.floor(length * 1000 / period).alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    found = simhash_groups(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened coordinates of each embedding."""
+    return whiten(_table(spark, data_dir, "embeddings"))
