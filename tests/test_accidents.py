@@ -4,7 +4,7 @@ import pytest
 from tests.conftest import duck_for, scale_dir
 from tests.helpers import assert_same_rows
 from wayfarer.plans import accidents as A
-from wayfarer.sources import load_table
+from wayfarer.sources import CSV_OPTIONS, load_table
 
 CASES = [
     (A.clean_accidents, A.CLEAN_ACCIDENTS_SQL),
@@ -114,7 +114,7 @@ def test_report_from_csv_equals_tables(spark, tmp_path):
     """The report of an extract, its columns reordered, is that of the table it was made from."""
     d = scale_dir("odd")
     raw = load_table(spark, d, "accidents_raw")
-    raw.select(*reversed(raw.columns)).write.option("header", True).option("escape", '"').csv(str(tmp_path / "extract"))
+    raw.select(*reversed(raw.columns)).write.options(**CSV_OPTIONS).csv(str(tmp_path / "extract"))
     report = A.accident_report(spark, str(tmp_path / "extract"), str(tmp_path / "out"))
     assert_same_rows(report.where("dimension != 'forecast'"), A.accident_rate_all_dimensions(spark, d).toPandas())
     expected = [r["predicted_rate"] for r in A.accident_ar_forecast(spark, d).collect() if r["predicted_rate"] is not None]

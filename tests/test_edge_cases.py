@@ -138,7 +138,7 @@ def test_responses_are_whole_json_arrays(spark):
     from wayfarer.functions.geocode import response_problem
 
     good = ["[]", "[1,2]", '["a"]', "[[]]", "\n[]", '[{"types": ["x"]}]']
-    bad = ["[] trailing", "[{'types': []}]", "{}", "[1", "7", ""]
+    bad = ["[] trailing", "[{'types': []}]", "{}", "[1", "7", "", "[]] trailing", "[]]", "[],1", "[], []", "[1],[2", '[{"a": 1, "a": 2}]']
     got = [r[0] for r in spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string").select(response_problem("t")).collect()]
     assert got == [None] * len(good) + ["malformed"] * len(bad) + ["missing"]
 
@@ -178,3 +178,37 @@ def test_quantiles_of_mostly_equal_values(spark):
             assert found[g, p] == pytest.approx(low if low == high else low + (at - np.floor(at)) * (high - low), rel=1e-12)
     every = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.5, 0.995]).collect()}
     assert every == {p: pytest.approx(np.quantile(values, p)) for p in (0.5, 0.995)}
+
+
+def test_csv_reports_keep_texts_unchanged(spark, tmp_path):
+    from wayfarer.sources import read_csv, write_csv
+
+    rows = spark.createDataFrame([(" Padded ", 1.5), ('say "yes", twice', 2.0), ("\ttab", None), ("back\\slash", 0.1)], "state string, total_widgets double")
+    write_csv(rows, str(tmp_path / "t"), ["state"])
+    assert set(map(tuple, read_csv(spark, str(tmp_path / "t"), rows.schema).collect())) == set(map(tuple, rows.collect()))
+
+
+def test_city_needs_more_trips_than_the_threshold(spark, tmp_path):
+    import datetime as dt
+
+    from wayfarer.plans import trips
+
+    cities = [("a", "Above"), ("b", "Exactly"), ("c", "Merged"), ("d", "Merged")]
+    spark.createDataFrame([(u, n, "United States", "-05:00") for u, n in cities], "uuid string, city_name string, country_name string, timezone string").write.parquet(f"{tmp_path}/city.parquet")
+    at = dt.datetime(2017, 1, 15, 12)
+    rows = [(f"{c}{i}", f"driver {i % drivers}", c, "completed", at, at) for c, n, drivers in (("a", 4, 2), ("b", 3, 1), ("c", 2, 2), ("d", 2, 1)) for i in range(n)]
+    columns = "uuid string, driver_uuid string, city_uuid string, status string, request_at timestamp_ntz, completed_at timestamp_ntz"
+    spark.createDataFrame([*rows, rows[4]], columns).write.parquet(f"{tmp_path}/trips.parquet")
+    for job in (trips.trips_per_driver_by_city, trips.trips_per_driver_by_city_approx):
+        assert {tuple(r) for r in job(spark, str(tmp_path), min_trips=3).collect()} == {("Above", 2.0), ("Merged", 2.0)}
+
+
+def test_estimated_profile_is_near_the_exact_one(spark):
+    from wayfarer.plans import regions
+
+    d = scale_dir("sf0.01")
+    exact, near = regions.widget_profile(spark, d).first(), regions.widget_profile_approx(spark, d).first()
+    values = np.sort([r.widgets for r in regions.distinct_points(spark, d).where("widgets is not null").select("widgets").collect()])
+    for name, p in (("raw_median", 0.5), ("cut_high", 0.995)):
+        rank = np.searchsorted(values, near[name]) / len(values)
+        assert abs(rank - p) < 0.002 and (near.raw_min, near.raw_max) == (exact.raw_min, exact.raw_max)

@@ -14,12 +14,16 @@ RESULT_TYPE = "struct<types:array<string>,address_components:array<struct<long_n
 def parse_response(c: str | Column) -> Column:
     """The response as an array of results; NULL unless the whole text is a well-formed JSON array.
 
-    An element that is not a result (a number, say) is a NULL in the array.
+    An element that is not a result (a number, say) is a NULL in the array. A text in which an object
+    names a key twice is not well-formed, as it does not say which value holds.
     """
     c = F.col(c) if isinstance(c, str) else c
-    # Parsed within brackets, as the parser would ignore text after a value.
-    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
-    elements = F.try_variant_get(F.when(F.size(whole) == 1, F.get(whole, 0)), "$", "array<variant>")
+    # The parser ignores text after a value. Parsed within brackets and before a number that the text
+    # cannot foresee, a response with more than its array in it loses that number or moves it.
+    end = F.xxhash64(c)
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), end.cast("string"), F.lit("]"))), "$", "array<variant>")
+    intact = (F.size(whole) == 2) & (F.try_variant_get(F.get(whole, 1), "$", "bigint") == end)
+    elements = F.try_variant_get(F.when(intact, F.get(whole, 0)), "$", "array<variant>")
     return F.transform(elements, lambda e: F.try_variant_get(e, "$", RESULT_TYPE))
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,3 +81,24 @@ def forecast_next(series: DataFrame, keys: Sequence[str], period: str, value: st
         # One series: both sides are single rows; the forecast is a scalar subquery.
         return nxt.select(period, fit.select("predicted_rate").scalar().alias("predicted_rate"))
     return nxt.join(fit, keys, "left").select(*keys, period, "predicted_rate")
+
+
+def backtest_ar(series: DataFrame, key: str, period: str, value: str, p: int = 6) -> DataFrame:
+    """What :func:`fit_ar` would have forecast for every past period from those before it.
+
+    Rows ``key, period, actual, predicted, previous`` for each period with more than ``p`` earlier ones
+    in its series; ``previous`` is the value just before, the forecast to beat. Lags are counted by
+    position. Each fit sees only the rows of lags that ended before its period, so later periods
+    change nothing; the least-norm minimiser is taken if there are several.
+    """
+    def past(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(period)
+        r = pdf[value].to_numpy(np.float64)
+        lags = np.column_stack([np.ones(max(0, len(r) - p)), *(r[p - k:len(r) - k] for k in range(1, p + 1))]) if len(r) > p else np.zeros((0, p + 1))
+        predicted = [lags[t - p] @ np.linalg.lstsq(lags[:t - p], r[p:t], rcond=None)[0] for t in range(p + 1, len(r))]
+        rest = pdf.iloc[p + 1:]
+        return pd.DataFrame({key: rest[key], period: rest[period], "actual": r[p + 1:], "predicted": predicted, "previous": r[p:-1][:len(rest)]})
+
+    types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
+    return series.select(key, period, value).groupBy(key).applyInPandas(
+        past, f"{key} {types[key]}, {period} {types[period]}, actual double, predicted double, previous double")

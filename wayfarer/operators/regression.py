@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -99,3 +100,43 @@ def r2_frame(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     )
     val = F.when((F.col("n") >= 2) & (F.col("sst") > 0), F.lit(1.0) - F.col("sse") / F.col("sst"))
     return agg.select("n", val.alias("r2"))
+
+
+def cross_products(df: DataFrame, part: str, features: str, label: str) -> dict[int, np.ndarray]:
+    """For each part of the rows, the sums of products of all columns of ``(1, features, label)``.
+
+    These square tables hold all that ridge fits and their scores need, and those of several parts add
+    up. Rows with equal features are summed up first, so one pass over the data is enough for any
+    number of fits; the driver gets tables as wide as the model.
+    """
+    alike = df.groupBy(part, features).agg(F.count("*").cast("double").alias("n"), F.sum(label).alias("y"), F.sum(F.col(label) ** 2).alias("yy"))
+    alike = alike.withColumn("width", F.size(features))
+    entries = F.filter(F.transform(F.concat(F.array(F.lit(1.0)), F.col(features)), lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda e: e["v"] != 0)
+    column, own = F.col("width") + 1, F.explode(entries).alias("a")
+    one = alike.select(part, "n", "y", "width", own, entries.alias("others"))
+    squares = one.select(part, "n", "a", F.explode("others").alias("b")).select(part, "a.i", F.col("b.i").alias("j"), (F.col("n") * F.col("a.v") * F.col("b.v")).alias("value"))
+    labels = one.select(part, "a.i", column.alias("j"), (F.col("y") * F.col("a.v")).alias("value"))
+    rows = squares.unionByName(labels).unionByName(alike.select(part, column.alias("i"), column.alias("j"), F.col("yy").alias("value")))
+    found = rows.groupBy(part, "i", "j").agg(F.sum("value").alias("value")).toPandas()
+    width = int(found["i"].max()) + 1 if len(found) else 0
+    out = {}
+    for name, cells in found.groupby(part):
+        table = out[int(name)] = np.zeros((width, width))
+        table[cells["i"], cells["j"]] = cells["value"]
+        table[-1, :] = table[:, -1]
+    return out
+
+
+def solve_ridge(moments: np.ndarray, alpha: float) -> np.ndarray:
+    """Intercept and weights that minimise the squared errors plus ``alpha`` times the squared weights, the intercept free."""
+    n, mean = moments[0, 0], moments[0, 1:-1] / moments[0, 0]
+    spread = moments[1:-1, 1:-1] - n * np.outer(mean, mean)
+    weights = np.linalg.solve(spread + alpha * np.eye(len(mean)), moments[1:-1, -1] - mean * moments[0, -1])
+    return np.append(moments[0, -1] / n - mean @ weights, weights)
+
+
+def r2_of(moments: np.ndarray, fit: np.ndarray) -> float | None:
+    """R squared of a fit on the rows that ``moments`` sums up; None for fewer than two or a constant label."""
+    total = moments[-1, -1] - moments[0, -1] ** 2 / max(1.0, moments[0, 0])
+    error = np.append(-fit, 1.0)
+    return float(1 - error @ moments @ error / total) if moments[0, 0] >= 2 and total > 0 else None

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import nan_to_null, parse_date, parse_number, rate, strip_prefix
-from wayfarer.operators.forecast import fit_ar, forecast_next, lag_features
+from wayfarer.operators.forecast import backtest_ar, fit_ar, forecast_next, lag_features
 from wayfarer.operators.quantiles import exact_quantiles
-from wayfarer.operators.regression import fit_one_hot, fit_ridge, one_hot, predict, r2_frame
+from wayfarer.operators.regression import cross_products, fit_one_hot, fit_ridge, one_hot, predict, r2_frame, r2_of, solve_ridge
+from wayfarer.operators.segments import level_changes
 from wayfarer.operators.split import assign_folds, train_test_split
 from wayfarer.session import checkpoint_root, fresh_work_dir
 from wayfarer.sources import ACCIDENTS_RAW_SCHEMA, load_table, read_csv_text, store, write_table
@@ -21,6 +22,7 @@ PER_MILLION = 1_000_000.0
 AR_ORDER = 6
 RIDGE_ALPHA = 0.1
 TRAIN_FRACTION = 0.85
+SKETCH_SIZE = 1000         # values a quantile sketch keeps at its top level; ranks are then within 0.4%
 
 CLEAN_COLUMNS = ["report_id", "Month_Ending", "Segment", "City", "Product", "Miles", "Reported_Accidents"]
 
@@ -232,6 +234,62 @@ def accident_history_with_forecast(spark: SparkSession, data_dir: str, p: int =
                                       F.lit(True).alias("is_forecast")))
 
 
+def accident_forecast_backtest(spark: SparkSession, data_dir: str, p: int = AR_ORDER) -> DataFrame:
+    """Every past month's rate beside its forecast from the months before it, overall (``all``) and by product."""
+    clean = store(_clean(spark, data_dir).select("Month_Ending", "Product", "Miles", "Reported_Accidents"), "clean-accidents")
+    by_product = monthly_rates(clean, ["Product"]).withColumn("series", F.col("Product").cast("string")).drop("Product")
+    series = monthly_rates(clean).withColumn("series", F.lit("all")).unionByName(by_product)
+    past = backtest_ar(series, "series", "Month_Ending", "rate", p)
+    return past.withColumnsRenamed({"actual": "actual_rate", "predicted": "predicted_rate", "previous": "previous_rate"})
+
+
+def accident_rate_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of at least a year over which each product's monthly rate kept to one level."""
+    found = level_changes(monthly_rates(_clean(spark, data_dir), ["Product"]), "Product", "Month_Ending", "rate")
+    return found.withColumnsRenamed({"first": "first_month", "last": "last_month", "periods": "months"})
+
+
+# -- quantiles of any period ------------------------------------------------------------------
+
+def monthly_rate_sketches(clean: DataFrame) -> DataFrame:
+    """A quantile sketch of the reports' rates for each product and month: ``Product, Month_Ending, n, sketch``."""
+    value = rate("Reported_Accidents", "Miles", PER_MILLION)
+    return clean.groupBy("Product", "Month_Ending").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"))
+
+
+def rate_boxes_of_periods(sketches: DataFrame) -> DataFrame:
+    """Number of reports, quartiles and 95% quantile of each product's rates from any month to any later one.
+
+    Reads the table of ``monthly_rate_sketches``, never the reports. From each first month on, the next
+    month's sketch is merged into the one so far, so a period costs one merge however long it is.
+    """
+    month = F.struct("Month_Ending", "n", "sketch")
+    later = sketches.groupBy("Product").agg(F.array_sort(F.collect_list(month)).alias("months"))
+    later = later.select("Product", F.posexplode("months").alias("at", "first"), "months")
+    rest = F.slice("months", F.col("at") + 2, F.size("months"))
+
+    def merged(so_far: Column, month: Column) -> Column:
+        last = F.element_at(so_far, -1)
+        return F.array_append(so_far, F.struct(month["Month_Ending"].alias("Month_Ending"), (last["n"] + month["n"]).alias("n"),
+                                               F.kll_sketch_merge_double(last["sketch"], month["sketch"]).alias("sketch")))
+
+    periods = later.select("Product", F.col("first.Month_Ending").alias("first_month"), F.explode(F.aggregate(rest, F.array("first"), merged)).alias("p"))
+    quantile = F.kll_sketch_get_quantile_double("p.sketch", F.array(*map(F.lit, (0.25, 0.5, 0.75, 0.95))))
+    periods = periods.select("Product", "first_month", F.col("p.Month_Ending").alias("last_month"), F.col("p.n").alias("n"), quantile.alias("q"))
+    return periods.select("Product", "first_month", "last_month", "n", *(F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3", "p95"))))
+
+
+def accident_rate_box_any_period(spark: SparkSession, data_dir: str, sketches_to: str | None = None) -> DataFrame:
+    """Quartiles and upper tail of each product's rates for every span of months.
+
+    The monthly sketches are written to the parquet table ``sketches_to``, by default a new one, which
+    ``rate_boxes_of_periods`` can read again for later questions.
+    """
+    sketches = monthly_rate_sketches(_clean(spark, data_dir))
+    return rate_boxes_of_periods(write_table(sketches, sketches_to or fresh_work_dir(spark, "rate-sketches")))
+
+
 # -- report from a delivered file -------------------------------------------------------------
 
 def accident_report(spark: SparkSession, csv_path: str, write_to: str | None = None) -> DataFrame:
@@ -326,22 +384,19 @@ def accident_ridge_cv(spark: SparkSession, data_dir: str, seed: int,
     then refit on all training rows and score on the test rows.
 
     One row per candidate: ``alpha, mean_cv_r2, selected, test_r2`` (``test_r2`` for the chosen
-    penalty only). Folds come from a seeded hash of the report id.
+    penalty only). Folds come from a seeded hash of the report id. All fits and scores are worked out
+    from one table of cross-products for each fold, so the reports are read once.
     """
-    split, _ = _split_encoded(spark, data_dir, seed, fraction)
-    train = assign_folds(split.where("in_training"), "report_id", seed, folds)
+    enc, _ = encoded_reports(_clean(spark, data_dir))
+    split = assign_folds(train_test_split(enc, "report_id", seed, fraction), "report_id", seed, folds)
+    sums = cross_products(split.withColumn("part", F.when(F.col("in_training"), F.col("fold")).otherwise(-1)), "part", "features", "label")
+    test, train = sums.pop(-1, None), sum(sums.values())
     scores = []
     for a in alphas:
-        fold_r2 = []
-        for f in range(folds):
-            fit = fit_ridge(train.where(F.col("fold") != f), "features", "label", a)
-            held = predict(fit, train.where(F.col("fold") == f), "features")
-            fold_r2.append(r2_frame(held, "label", "predicted").first()["r2"])
-        valid = [v for v in fold_r2 if v is not None]
+        valid = [s for own in sums.values() if (s := r2_of(own, solve_ridge(train - own, a))) is not None] if len(sums) > 1 else []
         scores.append((float(a), sum(valid) / len(valid) if valid else None))
     best = max((s for s in scores if s[1] is not None), key=lambda s: s[1], default=(float(alphas[0]), None))[0]
-    fit = fit_ridge(train, "features", "label", best)
-    test_r2 = r2_frame(predict(fit, split.where(~F.col("in_training")), "features"), "label", "predicted").first()["r2"]
+    test_r2 = r2_of(test, solve_ridge(train, best)) if test is not None and len(sums) else None
     rows = [(a, m, a == best, test_r2 if a == best else None) for a, m in scores]
     return spark.createDataFrame(rows, "alpha double, mean_cv_r2 double, selected boolean, test_r2 double")
 

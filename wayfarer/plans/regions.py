@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import nan_to_null, scale, ts_literal
 from wayfarer.functions.geocode import composed, is_region_result, parse_response, response_problem, result_region
+from wayfarer.operators.components import connected_components
+from wayfarer.operators.nearest import nearest_region
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
-from wayfarer.operators.spatial import assign_region
+from wayfarer.operators.simplify import simplify_boundaries
+from wayfarer.operators.spatial import assign_region, region_edges
 from wayfarer.session import fresh_work_dir
 from wayfarer.sources import POINTS_SCHEMA, load_table, read_csv, read_regions, store, write_csv, write_geojson, write_table
 
@@ -164,6 +167,15 @@ def unassigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.where(F.col("ordinal").isNull()).select("point_id", "lng", "lat", "widgets")
 
 
+def nearest_region_for_unassigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region nearest to each point on the map that lies in none, and its distance in degrees."""
+    on_map = "lng between -180 and 180 and lat between -90 and 90"
+    regions = _regions(spark, data_dir)
+    points = store(unassigned_points(spark, data_dir).where(on_map).select("point_id", "lng", "lat"), "unassigned-points")
+    near = nearest_region(points, regions)
+    return near.join(_names(regions), F.col("ordinal") == F.col("_o")).select("point_id", F.col("ordinal").cast("int").alias("ordinal"), "name", "distance")
+
+
 def region_point_totals_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region totals after the cut plus one NULL-state row for kept points inside no region."""
     regions = _regions(spark, data_dir)
@@ -178,6 +190,63 @@ def merge_partial_totals(partials: DataFrame, key: str = "state", value: str = "
     return partials.groupBy(key).agg(F.sum(value).alias("total_widgets")).withColumnRenamed(key, "state")
 
 
+# -- neighbours and concentrations -------------------------------------------------------------
+
+def neighbouring_regions(regions: DataFrame) -> DataFrame:
+    """Pairs of regions that share a border, not only a corner: ``ordinal, neighbour``, in both directions."""
+    one, other = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")), F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))
+    edges = region_edges(regions).where(one != other).select("ordinal", F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return edges.join(edges.withColumnRenamed("ordinal", "neighbour"), ["a", "b"]).where("ordinal != neighbour").select("ordinal", "neighbour").distinct()
+
+
+def region_neighbour_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each region's widget total and those of its neighbours are; a last row without name has Moran's I of the map.
+
+    The similarity is the product of both deviations from the mean total, over the totals' variance: above
+    0 among neighbours on the same side of the mean. Regions without widgets have a total of 0.
+    """
+    regions = _regions(spark, data_dir)
+    totals = region_totals(kept_points(spark, data_dir), regions)
+    values = store(regions.select("ordinal", "name").join(totals, F.col("name") == F.col("state"), "left").select(
+        "ordinal", "name", F.coalesce("total_widgets", F.lit(0.0)).alias("total_widgets")), "region-totals")
+    near = neighbouring_regions(regions).join(values.select(F.col("ordinal").alias("neighbour"), "total_widgets"), "neighbour")
+    near = near.groupBy("ordinal").agg(F.count("*").alias("neighbours"), F.avg("total_widgets").alias("neighbour_mean"))
+    map_ = values.agg(F.struct(F.avg("total_widgets").alias("mean"), F.var_pop("total_widgets").alias("variance")).alias("m")).scalar()
+    alike = F.try_divide((F.col("total_widgets") - map_["mean"]) * (F.col("neighbour_mean") - map_["mean"]), map_["variance"])
+    each = store(values.join(near, "ordinal", "left").select(
+        "name", "total_widgets", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "neighbour_mean", alike.alias("similarity")), "similarity")
+    whole = each.agg(F.sum("total_widgets").alias("total_widgets"), (F.sum("neighbours") / 2).cast("long").alias("neighbours"), F.avg("similarity").alias("similarity"))
+    return each.unionByName(whole.withColumns({"name": F.lit(None).cast("string"), "neighbour_mean": F.lit(None).cast("double")}))
+
+
+def widget_hotspots(spark: SparkSession, data_dir: str, cell: float = 0.25, dense_from: float = 0.9) -> DataFrame:
+    """Connected areas of the map with the highest widget totals, each named by its westernmost cell.
+
+    The map is cut into square cells; those with a total of at least the ``dense_from`` quantile of all
+    are dense, and dense cells that touch, also at a corner, are one area. Widgets above the upper
+    cut do not count.
+    """
+    points = trim_widgets(distinct_points(spark, data_dir).where("widgets is not null")).where("lng between -180 and 180 and lat between -90 and 90")
+    cells = store(points.groupBy(F.floor(F.col("lng") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy")).agg(
+        F.count("*").alias("points"), F.sum("widgets").alias("widgets")), "map-cells")
+    bound = quantile_row(cells, "widgets", [dense_from], ["bound"]).scalar()
+    node = F.shiftleft("cx", 32) + F.col("cy")
+    dense = store(cells.where(F.col("widgets") >= bound).withColumn("node", node), "dense-cells")
+    # Of the eight cells around, four are enough: the others see this one.
+    around = F.array(*(F.col("node") + ((dx << 32) + dy) for dx, dy in ((1, -1), (1, 0), (1, 1), (0, 1))))
+    touching = dense.select(F.col("node").alias("a"), F.explode(around).alias("b")).join(dense.select(F.col("node").alias("b")), "b")
+    areas = dense.join(connected_components(touching), "node", "left").withColumn("area", F.coalesce("root", "node"))
+    found = areas.groupBy("area").agg(F.min(F.struct("cx", "cy")).alias("corner"), F.count("*").alias("cells"), F.sum("points").alias("points"), F.sum("widgets").alias("total_widgets"))
+    return found.select((F.col("corner.cx") * cell).alias("west"), (F.col("corner.cy") * cell).alias("south"), "cells", "points", "total_widgets")
+
+
+def simplified_map_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0.1, geojson: str | None = None) -> DataFrame:
+    """Region boundaries with fewer vertices, neighbours still sharing theirs; also written as GeoJSON to a new folder ``geojson``."""
+    simple = store(simplify_boundaries(_regions(spark, data_dir), tolerance).select("ordinal", "id", "name", "geometry"), "simple-regions")
+    write_geojson(simple, geojson or fresh_work_dir(spark, "simple-map"), ["name"])
+    return simple
+
+
 # -- geocoder responses -----------------------------------------------------------------------
 
 def _geocodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -286,7 +286,7 @@ WHERE driver_uuid NOT IN (SELECT uuid FROM driver WHERE is_test_account)
 """
 
 # DuckDB knows zone ids but not fixed offsets such as '-05:00'; those are added as minutes.
-_LOCAL_AT = """CAST(timezone(CASE WHEN regexp_full_match(c.timezone, '[+-][0-9]{2}:[0-9]{2}') THEN 'UTC'
+LOCAL_REQUEST_TIME_SQL = """CAST(timezone(CASE WHEN regexp_full_match(c.timezone, '[+-][0-9]{2}:[0-9]{2}') THEN 'UTC'
                         ELSE c.timezone END, timezone('UTC', t.request_at)) AS TIMESTAMP)
    + CASE WHEN regexp_full_match(c.timezone, '[+-][0-9]{2}:[0-9]{2}')
           THEN (CASE WHEN substr(c.timezone, 1, 1) = '-' THEN -1 ELSE 1 END)
@@ -298,7 +298,7 @@ TRIP_LOCAL_REQUEST_TIME_SQL = """
 SELECT DISTINCT t.uuid AS trip_uuid, t.city_uuid, c.timezone,
        {local} AS request_at_local
 FROM trips t JOIN city c ON t.city_uuid = c.uuid
-""".replace("{local}", _LOCAL_AT)
+""".replace("{local}", LOCAL_REQUEST_TIME_SQL)
 
 _LOCAL_JANUARY = """
 WITH tc AS (
@@ -310,7 +310,7 @@ WITH tc AS (
   SELECT * FROM tc
   WHERE local_at >= TIMESTAMP '2017-01-01 00:00:00' AND local_at <= TIMESTAMP '2017-01-31 23:59:59'
 )
-""".replace("{local}", _LOCAL_AT)
+""".replace("{local}", LOCAL_REQUEST_TIME_SQL)
 
 TRIPS_PER_DRIVER_BY_CITY_SQL = _LOCAL_JANUARY + """
 SELECT city_name, CAST(count(DISTINCT uuid) AS DOUBLE) / nullif(count(DISTINCT driver_uuid), 0)

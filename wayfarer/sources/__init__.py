@@ -16,4 +16,4 @@ from wayfarer.sources.tables import (
     read_regions,
     table_path,
 )
-from wayfarer.sources.sinks import save_table, store, write_csv, write_geojson, write_table
+from wayfarer.sources.sinks import CSV_OPTIONS, save_table, store, write_csv, write_geojson, write_table

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wayfarer.session import fresh_work_dir
 
+#: For CSV files that hold texts unchanged: by default Spark cuts off spaces around them.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Create catalog table ``name`` from ``df``; fails if the table already exists."""
@@ -34,9 +37,10 @@ def write_csv(df: DataFrame, path: str, order_by: list[str | Column], mode: str
 
     The sort is a range-partitioned global sort, so each output part holds a contiguous key
     range and the parts, read in name order, are in order. Reports are small (one row per
-    group); ``coalesce(1)`` after the sort keeps the order and yields one file.
+    group); ``coalesce(1)`` after the sort keeps the order and yields one file. Texts are written as
+    they are, with the spaces around them.
     """
-    df.orderBy(*order_by).coalesce(1).write.mode(mode).option("header", True).csv(path)
+    df.orderBy(*order_by).coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_geojson(regions: DataFrame, path: str, properties: list[str], mode: str = "errorifexists") -> None:

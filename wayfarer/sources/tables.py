@@ -135,7 +135,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     A header that names other columns than the schema, or in another order, raises an error.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("escape", '"')
     if schema is not None:
         return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).csv(path)
