@@ -1,11 +1,11 @@
 """Fingerprints of texts by consistent weighted sampling, with Spark's own functions only.
 
-A text is a set of words, each weighted by the logarithm of its occurrences. Words are dealt into
-bins by hash, and in each bin one word is drawn: with ``r`` and ``c`` from a gamma distribution and
-``b`` from a uniform one, all fixed by the word, a word of weight ``w`` stands at level
-``t = floor(ln w / r + b)`` and the least ``ln c - r (t - b + 1)`` wins. Two texts draw the same word at the
-same level as often as their weights agree: the share of equal bins estimates the generalised
-Jaccard similarity, the sum of the lesser weights over the sum of the greater.
+A text is a set of words, each weighted by 1 plus the logarithm of its occurrences. Each of ``SAMPLES`` samples
+draws one word of the text: with ``r`` and ``c`` from a gamma distribution and ``b`` from a uniform one,
+all fixed by the word and the sample, a word of weight ``w`` stands at level ``t = floor(ln w / r + b)``
+and the least ``ln c - r (t - b + 1)`` wins. Two texts draw the same word at the same level as often as
+their weights agree: the share of equal samples estimates the generalised Jaccard similarity, the sum of
+the lesser weights over the sum of the greater.
 """
 
 from __future__ import annotations
@@ -13,49 +13,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.session import checkpoint_root
+from wayfarer.sources.sinks import store
 
-#: Bins, and hexadecimal digits that each takes of a fingerprint. An empty bin is all dots.
-BINS, DIGITS = 64, 4
-#: Consecutive ids that one group holds: as ids are integers, no group has more different ones.
-IDS_TOGETHER = 512
+#: Samples, and hexadecimal digits that each takes of a fingerprint. That of a text without words is all dots.
+SAMPLES, DIGITS = 32, 4
+#: Rows that are in order within one group, about.
+ROWS_TOGETHER = 2000
+_LOW = (1 << 32) - 1
 
 
-def _uniform(h: Column, use: int) -> Column:
-    """A number above 0 and below 1, fixed by a hash and its use."""
-    return (F.shiftrightunsigned(F.xxhash64(h, F.lit(use)), 12).cast("double") + 0.5) / float(1 << 52)
+def _gamma(h: Column) -> Column:
+    """A draw from the gamma distribution of shape 2 and scale 1, fixed by a hash: two uniform numbers, one from each half of it."""
+    high, low = F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(_LOW))
+    return -F.log((high + 0.5) * (low + 0.5) * 2.0**-64)
 
 
-def sample_words(words: DataFrame, keys: list[str], bins: int = BINS) -> DataFrame:
+def sample_words(words: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
     """A fingerprint for each group ``keys`` of a table with one row (``word``, a hash) for each occurrence."""
-    w = F.log(1 + F.log(1 + F.col("n")))
-    r = -F.log(_uniform(F.col("word"), 1) * _uniform(F.col("word"), 2))
-    c = -F.log(_uniform(F.col("word"), 3) * _uniform(F.col("word"), 4))
-    b = _uniform(F.col("word"), 5)
-    terms = words.groupBy(*keys, "word").agg(F.count("*").alias("n")).select(*keys, "word", w.alias("w"), r.alias("r"), c.alias("c"), b.alias("b"))
-    level = F.floor(F.col("w") / F.col("r") + F.col("b"))
-    terms = terms.select(*keys, "word", "r", "c", "b", level.alias("t"))
-    # The order of the draw in the upper bits, what was drawn in the lower: their least is the winner.
-    draw = F.log("c") - F.col("r") * (F.col("t") - F.col("b") + 1)
-    order = F.greatest(F.lit(0), F.least(F.lit((1 << 46) - 1), F.floor((draw + 128) * float(1 << 38)).cast("long")))
-    drawn = F.shiftleft(order, 16).bitwiseOR(F.xxhash64("word", "t").bitwiseAND(F.lit((1 << 16) - 1)))
-    least = terms.groupBy(*keys, F.pmod("word", F.lit(bins)).cast("int").alias("bin")).agg(F.min(drawn).alias("drawn"))
-    hexes = F.lower(F.lpad(F.hex(F.col("drawn").bitwiseAND(F.lit((1 << 16) - 1))), DIGITS, "0"))
-    by_bin = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", hexes.alias("h")))).alias("m"))
-    each = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit("." * DIGITS)))
-    return by_bin.select(*keys, F.array_join(each, "").alias("fingerprint"))
-
-
-def likeness(a: Column, b: Column, bins: int = BINS) -> Column:
-    """Estimated similarity of two fingerprints: equal bins among those that are not empty in both; 1 if all are."""
+    terms = words.groupBy(*keys, "word").agg(F.count("*").alias("n")).withColumn("ln_w", F.log(1 + F.log("n")))
+
+    def drawn(k: int) -> Column:
+        r, c = (_gamma(F.xxhash64("word", F.lit(2 * k + i))) for i in (0, 1))
+        b = F.pmod(F.xxhash64("word", F.lit(-1 - k)), F.lit(1 << 32)) * 2.0**-32
+        t = F.floor(F.col("ln_w") / r + b)
+        # The order of the draw in the upper bits, what was drawn in the lower: their least is the winner.
+        order = F.greatest(F.lit(0), F.least(F.lit((1 << 46) - 1), F.floor((F.log(c) - r * (t - b + 1) + 128) * float(1 << 38))))
+        return F.shiftleft(order, 16).bitwiseOR(F.xxhash64("word", t).bitwiseAND(F.lit((1 << 16) - 1)))
+
+    least = terms.groupBy(*keys).agg(*(F.min(drawn(k)).alias(f"_{k}") for k in range(samples)))
+    hexes = (F.lower(F.lpad(F.hex(F.col(f"_{k}").bitwiseAND(F.lit((1 << 16) - 1))), DIGITS, "0")) for k in range(samples))
+    return least.select(*keys, F.concat(*hexes).alias("fingerprint"))
+
+
+def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
+    """Estimated similarity of two fingerprints: the share of equal samples; 1 for two texts without words."""
     def part(x: Column, i: Column) -> Column:
         return F.substring(x, (i * DIGITS + 1).cast("int"), F.lit(DIGITS))
 
-    empty = F.lit("." * DIGITS)
-    every = F.sequence(F.lit(0), F.lit(bins - 1))
-    used = F.size(F.filter(every, lambda i: (part(a, i) != empty) | (part(b, i) != empty)))
-    same = F.size(F.filter(every, lambda i: (part(a, i) == part(b, i)) & (part(a, i) != empty)))
-    return F.when(a == b, 1.0).otherwise(same / F.greatest(used, F.lit(1)))
+    return F.size(F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: part(a, i) == part(b, i))) / F.lit(samples)
+
+
+def _part(docs: DataFrame) -> Column:
+    """The number of a row's part: parts are stretches of ids with about ``ROWS_TOGETHER`` rows each, wherever the ids lie."""
+    n = docs.count() // ROWS_TOGETHER
+    if not n:
+        return F.lit(0)
+    wanted = [i / (n + 1) for i in range(1, n + 1)]
+    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", wanted, max(10_000, 20 * n))).first()[0] or []))
+    # Every so many bounds first, then those between two of them.
+    step = int(len(bounds) ** 0.5) + 1
+    below = F.size(F.filter(F.array(*map(F.lit, bounds[::step])), lambda b: b <= F.col("doc_id")))
+    near = F.slice(F.array(*map(F.lit, bounds)), F.greatest(F.lit(0), below - 1) * step + 1, F.lit(step))
+    part = F.greatest(F.lit(0), below - 1) * step + F.size(F.filter(near, lambda b: b <= F.col("doc_id")))
+    return F.coalesce(part, F.lit(-1))
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -67,14 +77,14 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     fingerprint, edited_fingerprint, near_edited, near_next``. A null text is empty; texts
     without words have the same empty fingerprint. Words are split at single spaces and line breaks.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = docs.withColumn("part", F.coalesce(F.floor(F.col("doc_id") / IDS_TOGETHER), F.lit(-(1 << 62))))
+    docs = docs.withColumn("part", _part(docs))
     # The first row of each part also stands, as a guest, at the end of the part before it.
-    firsts = docs.groupBy("part").agg(F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("first_id")).checkpoint()
-    in_order = Window.orderBy("part")
-    hosts = firsts.select("first_id", F.coalesce(F.lag("part").over(in_order), F.max("part").over(Window.partitionBy()), F.lit(0)).alias("host"))
-    guests = docs.join(F.broadcast(hosts), F.coalesce("doc_id", F.lit(-(1 << 63))) == F.col("first_id")).select("doc_id", "text", F.col("host").alias("part"), F.lit(True).alias("guest"))
+    first = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    firsts = store(docs.groupBy("part").agg(F.min(first).alias("first_id")), "first-ids")
+    before = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy()), F.lit(0))
+    hosts = store(firsts.select("first_id", before.alias("host")), "first-ids")
+    guests = docs.join(hosts, first == F.col("first_id")).select("doc_id", "text", F.col("host").alias("part"), F.lit(True).alias("guest"))
     rows = docs.withColumn("guest", F.lit(False)).unionByName(guests).repartition(max(1, firsts.count()), "part")
 
     order = Window.partitionBy("part").orderBy("guest", F.col("doc_id").asc_nulls_first(), "text")
@@ -87,7 +97,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words = both.select("part", "at", "x.form", F.explode(F.split("x.text", "[ \n]")).alias("word")).where("word != ''").withColumn("word", F.xxhash64("word"))
     prints = sample_words(words, ["part", "at", "form"]).groupBy("part", "at").agg(
         F.max(F.when(F.col("form") == 0, F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("form") == 1, F.col("fingerprint"))).alias("other"))
-    none = F.lit("." * DIGITS * BINS)
+    none = F.lit("." * DIGITS * SAMPLES)
     out = rows.select("part", "at", "doc_id", "guest", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).join(prints, ["part", "at"], "left")
     out = out.withColumn("fingerprint", F.coalesce("own", none)).withColumn("edited_fingerprint", F.coalesce("other", none))
     out = out.withColumn("next", F.lead("fingerprint").over(Window.partitionBy("part").orderBy("at"))).where("not guest")
