@@ -62,4 +62,4 @@ def test_parts_follow_rows_not_ids(spark):
     ids = [i * i * 10**9 for i in range(9000)] + [7] * 50
     docs = spark.createDataFrame([(i, "a") for i in ids], "doc_id long, text string")
     sizes = [x["count"] for x in docs.select(_part(docs).alias("p")).groupBy("p").count().collect()]
-    assert len(sizes) == 5 and max(sizes) < 2 * ROWS_TOGETHER
+    assert len(sizes) == 19 and max(sizes) < 2 * ROWS_TOGETHER

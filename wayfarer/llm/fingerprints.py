@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.sources.sinks import store
+from wayfarer.session import checkpoint_root
 
 #: Samples, and hexadecimal digits that each takes of a fingerprint. That of a text without words is all dots.
 SAMPLES, DIGITS = 32, 4
 #: Rows that are in order within one group, about.
-ROWS_TOGETHER = 2000
+ROWS_TOGETHER = 500
+#: Parts whose first ids, 16 bytes each, may be sent to every task.
+MAX_SENT_PARTS = 1_000_000
 _LOW = (1 << 32) - 1
 
 
@@ -60,11 +62,18 @@ def _part(docs: DataFrame) -> Column:
         return F.lit(0)
     wanted = [i / (n + 1) for i in range(1, n + 1)]
     bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", wanted, max(10_000, 20 * n))).first()[0] or []))
-    # Every so many bounds first, then those between two of them.
+    # How many bounds an id exceeds is its place among them: first among every so many, then among those
+    # between two of these. Without a lambda function, Spark sees that both readers of the parts want the same.
     step = int(len(bounds) ** 0.5) + 1
-    below = F.size(F.filter(F.array(*map(F.lit, bounds[::step])), lambda b: b <= F.col("doc_id")))
-    near = F.slice(F.array(*map(F.lit, bounds)), F.greatest(F.lit(0), below - 1) * step + 1, F.lit(step))
-    part = F.greatest(F.lit(0), below - 1) * step + F.size(F.filter(near, lambda b: b <= F.col("doc_id")))
+
+    def exceeded(some: Column) -> Column:
+        return F.array_position(F.sort_array(F.array_append(some, F.col("doc_id"))), F.col("doc_id")).cast("int") - 1
+
+    def listed(some: list[int]) -> Column:
+        return F.split(F.lit(" ".join(map(str, some))), " ").cast("array<bigint>")
+
+    skipped = F.greatest(F.lit(0), exceeded(listed(bounds[::step])) - 1) * step
+    part = F.when(F.col("doc_id").isNotNull(), skipped + exceeded(F.slice(listed(bounds), skipped + 1, F.lit(step))))
     return F.coalesce(part, F.lit(-1))
 
 
@@ -81,11 +90,15 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.withColumn("part", _part(docs))
     # The first row of each part also stands, as a guest, at the end of the part before it.
     first = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    firsts = store(docs.groupBy("part").agg(F.min(first).alias("first_id")), "first-ids")
+    checkpoint_root(docs.sparkSession)
+    firsts = docs.groupBy("part").agg(F.min(first).alias("first_id")).checkpoint()
     before = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy()), F.lit(0))
-    hosts = store(firsts.select("first_id", before.alias("host")), "first-ids")
+    hosts = firsts.select("first_id", before.alias("host")).checkpoint()
+    parts = firsts.count()
+    if parts <= MAX_SENT_PARTS:  # Spark then moves the texts once for both of their readers
+        hosts = F.broadcast(hosts)
     guests = docs.join(hosts, first == F.col("first_id")).select("doc_id", "text", F.col("host").alias("part"), F.lit(True).alias("guest"))
-    rows = docs.withColumn("guest", F.lit(False)).unionByName(guests).repartition(max(1, firsts.count()), "part")
+    rows = docs.withColumn("guest", F.lit(False)).unionByName(guests).repartition(max(1, parts), "part")
 
     order = Window.partitionBy("part").orderBy("guest", F.col("doc_id").asc_nulls_first(), "text")
     rows = rows.select("part", F.row_number().over(order).alias("at"), "doc_id", "guest", "text", F.coalesce(F.lead("text").over(order), F.lit("")).alias("next"))
