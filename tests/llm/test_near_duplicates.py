@@ -4,6 +4,7 @@ import re
 import pytest
 
 from wayfarer.llm import near_duplicates as nd
+from wayfarer.llm.mixing import mixed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,3 +71,10 @@ def test_empty_table_clashing_names_and_repeated_ids(spark):
     rows = spark.createDataFrame([(1, text, 5), (1, "other words", 5), (None, text, 6), (7, text, 6)], "doc_id long, text string, set_id int")
     got = sorted((r.doc_id or 0, r.component_id, r.n_links) for r in nd.near_duplicates(rows).collect())
     assert got == [(0, 1, 2), (1, 1, 0), (1, 1, 2), (7, 1, 2)]
+
+
+def test_columns_of_any_name_survive(spark):
+    rows = [(1, "a b c d e f", "x", 1, True, 7), (2, "a b c d e f", "y", 2, False, 8), (3, "g", "z", 3, True, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, rows int, stays boolean, id int")
+    assert sorted(map(tuple, nd.one_of_each(docs).collect())) == [rows[0], rows[2]]
+    assert {tuple(r)[:6] for r in mixed(docs, source_col="_id").collect()} <= set(rows)

@@ -32,3 +32,11 @@ def test_table(spark, expected):
     got = token_counts(spark.createDataFrame([(*x, "n") for x in rows], "doc_id long, text string, n_tokens string"), read_vocabulary()).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(i, len((t or "").encode()), n) for (i, t), n in zip(rows, expected([t for _, t in rows]), strict=True)], key=str)
     assert token_counts(spark.createDataFrame([], "doc_id long, text string"), read_vocabulary()).collect() == []
+
+
+def test_long_words_equal_the_tokenizer(expected):
+    r = random.Random(8)
+    alphabets = ["a", "ab", "thes", "abcdefghijklmnopqrstuvwxyz", "aé中"]
+    texts = ["".join(r.choices(a, k=r.choice([480, 501, 900, 4000]))) for a in alphabets for _ in range(30)]
+    texts += ["".join(r.choices(alphabets[3], k=300_000)), "haha" * 100_000]
+    assert _Counter(read_vocabulary(PATH)).count(texts) == expected(texts)

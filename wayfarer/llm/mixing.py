@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.session import checkpoint_root
+from wayfarer.sources.sinks import store
 
 #: Documents of a source that one task treats at a time.
 BLOCK = 20_000
 #: The most that is taken of a document, in times its size.
 MAX_REPEATS = 3
-#: Rows of a side that may be sent to every task.
-MAX_SENT_ROWS = 4_000_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -89,11 +88,11 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
 
     Rows that share an id are taken equally often, as often as that of them which is taken most.
     """
-    copies = mix_sources(docs, id_col, text_col, source_col, weights, seed).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    copies = copies.where("_copies > 0").withColumnRenamed("doc_id", "_id").checkpoint()
-    if copies.count() <= MAX_SENT_ROWS:
-        copies = F.broadcast(copies)
-    return docs.join(copies, docs[id_col].eqNullSafe(copies["_id"])).select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+    taken = mix_sources(docs, id_col, text_col, source_col, weights, seed).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = store(taken, "taken-documents")
+    # Each row as a whole, so that its columns may have any names.
+    whole = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    return whole.join(taken, whole["id"].eqNullSafe(taken["doc_id"])).select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def _mover(names: list[str], seed: str, last: bool):

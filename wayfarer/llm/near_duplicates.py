@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 from wayfarer.llm.words import mix, sets_of, shingles_of, text_of, words_of
 from wayfarer.operators.components import connected_components
 from wayfarer.session import fresh_work_dir
+from wayfarer.sources.sinks import store
 
 #: Sets of at most this size ratio share a way of dealing shingles into bins.
 SIZE_STEP = 1.5
 #: Shingles that take part in ordering as common ones, at most.
 MAX_COMMON = 500_000
-#: Rows of a side that may be sent to every task.
-MAX_SENT_ROWS = 4_000_000
 #: Sets and shingles in a block of a group.
 BLOCK_SETS, BLOCK_SHINGLES = 4096, 4_000_000
 _TABLE_BITS = 23
@@ -68,12 +67,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs.mapInArrow(describe, f"doc_id {id_type}, set_id bigint, n_shingles bigint, bins array<bigint>").write.parquet(at)
     described = spark.read.parquet(at)
 
-    in_bin = described.where("set_id is not null").select("set_id", F.explode("bins").alias("bin"))
-    first = F.min("set_id").over(Window.partitionBy("bin"))
-    groups = connected_components(in_bin.select(F.col("set_id").alias("a"), first.alias("b")).where("a != b").distinct())
-
-    sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"))
+    # One row for each different set: copies add nothing to what follows.
+    sets = store(described.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins")), "distinct-sets")
+    in_bin = sets.select("set_id", F.explode("bins").alias("bin"))
+    shared = in_bin.groupBy("bin").agg(F.min("set_id").alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    groups = connected_components(in_bin.join(shared, "bin").select(F.col("set_id").alias("a"), F.col("first").alias("b")).where("a != b").distinct())
+    sets = sets.drop("bins")
     links = _verified_links(docs, sets, groups, words, percent).checkpoint()
     roots = connected_components(links.select("a", "b").where("b is not null"))
     n_links = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("others"))
@@ -95,13 +95,12 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     groups = near_duplicates(docs, id_col, text_col, words, percent)
     stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    special = groups.groupBy("doc_id").agg(stays.alias("_stays"), F.count("*").alias("_rows")).where("not _stays or _rows > 1")
-    special = special.withColumnRenamed("doc_id", "_id").checkpoint()
-    if special.count() <= MAX_SENT_ROWS:
-        special = F.broadcast(special)
-    marked = docs.join(special, docs[id_col].eqNullSafe(special["_id"]), "left")
-    repeated = marked.where("_stays and _rows > 1").dropDuplicates([id_col, text_col])
-    return marked.where("_rows is null").unionByName(repeated).select(*docs.columns)
+    special = store(groups.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1"), "special-ids")
+    # Each row as a whole, so that its columns may have any names.
+    whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    marked = whole.join(special, whole["id"].eqNullSafe(special["doc_id"]), "left")
+    repeated = marked.where("stays and rows > 1").dropDuplicates(["id", "text"])
+    return marked.where("rows is null").unionByName(repeated).select("row.*")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -179,9 +178,8 @@ def _verified_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, words:
     members = sets.join(groups, sets["set_id"] == groups["node"]).select("set_id", "first_id", "copies", "n", "root").checkpoint()
     blocks = members.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    members = store(members, "groups")
     n_members = members.count()
-    if n_members <= MAX_SENT_ROWS:
-        members = F.broadcast(members)
     found = docs.join(members, docs["doc_id"].eqNullSafe(members["first_id"]))
     # Every two blocks of a group meet in one task; groups of one block share tasks.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

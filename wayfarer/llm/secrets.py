@@ -10,8 +10,10 @@ merely follow a sensitive word are reported if they are novel enough.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import pairwise
+from string import ascii_letters as _LETTERS
+from string import digits as _DIGITS
 
 import pyarrow as pa
 import zstandard
@@ -30,8 +32,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
-#: Where a value begins within a candidate that also holds its name; signs at the end are padding.
-_NAMED = re.compile(r"=+(?!=|$)")
+#: What parts a value from its name within a candidate; at the candidate's end it is padding.
+_EQUALS = re.compile(r"=+")
 _SENSITIVE = re.compile(r"(auth\w*|bearer|credentials?|private|pass\w*|pwd|secret\w*|token|key|signature|cookie|session\w*)[^\w\n]{1,6}$", re.ASCII | re.IGNORECASE)
 
 #: Words that names in source code and settings are made of.
@@ -67,25 +69,40 @@ class _Novelty:
         primer = zstandard.ZstdCompressionDict(names.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.size = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_dict_id=False)
 
+        self.end, self.reached, self.newest = None, 0, {}
+
     def __call__(self, text: str, start: int, end: int) -> float:
-        """Compressed bytes that the span adds to its surroundings, for each of its characters; of a long span, those of its newest piece."""
-        around = text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]
-        pieces = -(-(end - start) // PIECE)
-        cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
-        return max(self._added(around, text[a:z]) for a, z in pairwise(cuts))
-
-    def _added(self, around: str, piece: str) -> float:
-        primer = around.replace(piece, "").encode(errors="replace")
+        """Compressed bytes that the span adds to its surroundings, for each of its characters; of a long span, those of its newest piece.
+
+        Pieces are counted from the end, so spans with one end share them and each is compressed once.
+        """
+        if end - start <= PIECE:
+            return self._added(text, start, end, end)
+        if self.end != (id(text), end):
+            self.end, self.reached, self.newest = (id(text), end), end, {end: 0.0}
+        first = end - (end - start - PIECE // 2) // PIECE * PIECE
+        while self.reached > first:
+            at = self.reached - PIECE
+            self.newest[at] = max(self.newest[self.reached], self._added(text, at, self.reached, end))
+            self.reached = at
+        return max(self._added(text, start, first, end), self.newest[first])
+
+    def _added(self, text: str, start: int, stop: int, end: int) -> float:
+        piece = text[start:stop]
+        primer = (text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]).replace(piece, "").encode(errors="replace")
         return (len(self.size.compress(primer + piece.encode())) - len(self.size.compress(primer))) / len(piece)
 
 
-def _covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
-    """Whether the spans hold all characters from start to end."""
-    for _, a, z in sorted((s for s in spans if s[1] < end and start < s[2]), key=lambda s: s[1]):
-        if a > start:
-            return False
-        start = max(start, z)
-    return start >= end
+def _stretches(spans: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches of text that the spans hold together."""
+    starts, ends = [], []
+    for _, a, z in sorted(spans, key=lambda s: s[1]):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], z)
+        else:
+            starts.append(a)
+            ends.append(z)
+    return starts, ends
 
 
 def find_spans(text: str, novelty: _Novelty) -> list[tuple[str, int, int, float]]:
@@ -93,13 +110,20 @@ def find_spans(text: str, novelty: _Novelty) -> list[tuple[str, int, int, float]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     spans = [(*f, novelty(text, *f[1:])) for f in found]
+    starts, ends = _stretches(found)
     for m in _CANDIDATE.finditer(text):
-        end = m.end()
-        for start in (m.start(), *(v.end() + m.start() for v in _NAMED.finditer(m[0]))):
-            value = text[start:end]
-            if len(value) < 16 or _covered(start, end, found) or not re.search(r"[0-9]", value) or not re.search(r"[A-Za-z]", value):
+        end, last = m.end(), None
+        for start in (m.start(), *(v.end() + m.start() for v in _EQUALS.finditer(m[0]))):
+            if end - start < 16:
+                break
+            if not _SENSITIVE.search(text[max(0, start - 40):start]):
+                continue
+            if last is None:  # where the last digit and the last letter stand
+                last = min(max((m.start() + i for i in map(m[0].rfind, signs) if i >= 0), default=-1) for signs in (_DIGITS, _LETTERS))
+            held = bisect_right(starts, start) - 1
+            if last < start or held >= 0 and ends[held] >= end:
                 continue
-            if _SENSITIVE.search(text[max(0, start - 40):start]) and (n := novelty(text, start, end)) >= MIN_NOVELTY:
+            if (n := novelty(text, start, end)) >= MIN_NOVELTY:
                 spans.append(("novel", start, end, n))
                 break
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))

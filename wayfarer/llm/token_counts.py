@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Words a worker remembers; then it starts anew.
 MAX_KNOWN = 1_000_000
+#: Bytes from which a word is merged on its own.
+LONG_WORD = 500
 _NONE = np.iinfo(np.int64).max
 #: White space to str.split but not to the vocabulary's pattern.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -69,6 +72,13 @@ def _byte_letters() -> list[str]:
 
 def count_symbols(words: list[bytes], v: Vocabulary) -> np.ndarray:
     """Tokens of each word; no word may be empty."""
+    long_words = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+    if long_words:
+        out = np.empty(len(words), np.int64)
+        out[long_words] = [_count_long(words[i], v) for i in long_words]
+        short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
+        out[short] = count_symbols([words[i] for i in short], v)
+        return out
     sizes = np.array([len(w) for w in words], np.int64)
     data = np.frombuffer(b"".join(words), np.uint8)
     symbols = v.inner[data]
@@ -95,6 +105,55 @@ def count_symbols(words: list[bytes], v: Vocabulary) -> np.ndarray:
     return out
 
 
+def _count_long(word: bytes, v: Vocabulary) -> int:
+    """Tokens of one long word: places wait by the rank of the pair that begins there, and a merge touches only its neighbours.
+
+    A merged symbol's pairs rank after the merge that made it, so every rank comes up once.
+    """
+    data = np.frombuffer(word, np.uint8)
+    symbols, n = np.append(v.inner[data[:-1]], [v.final[data[-1]], 0]), len(data)
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    waiting: dict[int, list[np.ndarray]] = {}
+    ranks: list[int] = []
+
+    def pair_at(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = symbols[places] * v.size + symbols[after[places]]
+        found = np.minimum(np.searchsorted(v.pairs, pairs), len(v.pairs) - 1)
+        return np.where((v.pairs[found] == pairs) & (after[places] < n), v.ranks[found], _NONE), found
+
+    def wait(places: np.ndarray) -> None:
+        rank, _ = pair_at(places)
+        places, rank = places[rank != _NONE], rank[rank != _NONE]
+        order = np.argsort(rank, kind="stable")
+        places, rank = places[order], rank[order]
+        starts = np.flatnonzero(np.append(True, np.diff(rank) != 0))[:len(rank)]
+        for r, at in zip(rank[starts].tolist(), np.split(places, starts[1:]), strict=False):
+            if r not in waiting:
+                heappush(ranks, r)
+            waiting.setdefault(r, []).append(at)
+
+    wait(np.arange(n - 1))
+    tokens = n
+    while ranks:
+        r = heappop(ranks)
+        at = np.unique(np.concatenate(waiting.pop(r)))
+        at = at[after[at] > 0]
+        rank, found = pair_at(at)
+        at, found = at[rank == r], found[rank == r]
+        if not len(at):
+            continue
+        new_run = np.append(True, at[1:] != after[at[:-1]])  # in "aaa", the first pair wins
+        offset = np.arange(len(at)) - np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
+        at, found = at[offset % 2 == 0], found[offset % 2 == 0]
+        gone = after[at]
+        symbols[at], after[at] = v.merged[found], after[gone]
+        before[after[at]] = at
+        after[gone] = 0  # no symbol stands there any more
+        tokens -= len(at)
+        wait(np.unique(np.concatenate([at, before[at][before[at] >= 0]])))
+    return tokens
+
+
 class _Counter:
     """Counts tokens of texts; knows the runs of text between white space that it has seen."""
 

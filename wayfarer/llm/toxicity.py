@@ -133,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_col: s
                  label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """Learn from at most ``sample`` toxic and as many other labelled texts for which ``training`` (of the id) holds.
 
-    They are drawn by a hash of their id. Labels other than 0 and 1 teach nothing; without texts of
+    They are drawn by a hash of their id, and also bound how many insults are learned. Labels other than 0 and 1 teach nothing; without texts of
     both classes, the model finds threats only and scores every text below 0.3.
     """
     known = labels.where(training).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
@@ -149,7 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_col: s
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / n[1]) - F.log(good / n[0]) - 2 * F.sqrt(1 / bad + 1 / good)
-    entries = found.withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "entry").limit(10_000).collect()
+    entries = found.withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT).collect()
     insults = {r["entry"]: float(r["weight"]) for r in entries}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
