@@ -73,3 +73,11 @@ def test_no_rows(spark):
     assert lm.score_texts(docs.limit(0), F.lit(True)).collect() == []
     unseen = lm.score_texts(docs, F.lit(False)).first()
     assert (unseen.n_tokens, unseen.n_known, unseen.train_tokens, unseen.base_score) == (3, 0, 0, 0.0)
+
+
+def test_counts_are_read_without_bias():
+    """Those of 1 to 3 exactly; over all counts of a level, too much and too little make up for each other."""
+    counts = np.arange(1, 1 << 12)
+    read = lm._count_of(lm._level(counts))
+    assert read[:3].tolist() == [1, 2, 3] and lm._count_of(np.array([0, 2])).tolist() == [0, 1]
+    assert read.sum() == pytest.approx(counts.sum()) and np.abs(read / counts - 1).max() < 0.25

@@ -14,6 +14,7 @@ which go to every task, or else by a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,9 +60,20 @@ def _level(count: np.ndarray) -> np.ndarray:
     return 1 + np.floor(STEPS * np.log2(count) + 1e-9).astype(np.int64)
 
 
+def _means() -> np.ndarray:
+    """By level, the mean of the whole counts that share it. Where there are none, the filter has raised a level by mistake, and the one below holds."""
+    out = [0.0]
+    for level in range(1, 63 * STEPS):
+        least, end = (math.ceil(2.0 ** (k / STEPS) - 1e-6) for k in (level - 1, level))
+        out.append((least + end - 1) / 2 if end > least else out[-1])
+    return np.array(out)
+
+
+_MEANS = _means()
+
+
 def _count_of(level: np.ndarray) -> np.ndarray:
-    """The middle of the counts that share a level; 0 for none."""
-    return np.where(level > 0, 2.0 ** ((level - 0.5) / STEPS), 0.0)
+    return _MEANS[np.minimum(level, len(_MEANS) - 1)]
 
 
 def _walk(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
