@@ -1,9 +1,11 @@
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import scale_dir
+from tests.conftest import duck_for, scale_dir
+from tests.helpers import assert_same_rows
 from wayfarer.plans import accidents as A
 from wayfarer.plans import regions as R
 from wayfarer.plans import trips as T
@@ -114,3 +116,33 @@ def test_region_stream_lists_skipped_points(spark, tmp_path):
     S.region_totals_stream(spark, d, work_dir=work).collect()
     skipped = {r.point_id for r in S.skipped_points(spark, work).collect()}
     assert skipped >= {r.point_id for r in load_table(spark, d, "points").dropDuplicates(["point_id"]).where("lng is null or widgets is null").collect()}
+
+
+def test_cancellation_rate_stream_needs_only_the_months_that_change(spark, tmp_path):
+    """Made-up trips of one driver: in order, then late ones before and after the first three."""
+    d, src, work = scale_dir("sf0.001"), str(tmp_path / "trips"), str(tmp_path / "work")
+    columns = "uuid string, driver_uuid string, city_uuid string, status string, request_at timestamp_ntz, completed_at timestamp_ntz"
+    every = []
+    for files, days in enumerate([["01-05", "01-06", "02-07"], ["03-01", "03-01"], ["04-02"], ["02-20"], ["01-01"], ["05-01"]]):
+        rows = [(f"{files}-{i}", "made up", None, "cancelled" if (files + i) % 2 else "completed", dt.datetime.fromisoformat(f"2016-{day}"), None)
+                for i, day in enumerate(days)]
+        every += rows
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(src)
+        got = {r.trip_uuid: (r.pct_cancelled, r.pct_cancelled_last100) for r in S.cancellation_rate_stream(spark, d, src, work, n=3).collect()}
+        for uuid, at in ((r[0], r[4]) for r in every):
+            past = [status == "cancelled" for when, _, status in sorted((r[4], r[0], r[3]) for r in every) if when <= at]
+            assert got[uuid] == pytest.approx((sum(past) / len(past), sum(past[:3]) / len(past[:3])))
+        assert len(got) == len(every)
+    written = spark.read.parquet(f"{work}/result").groupBy("_batch").count().orderBy("_batch").collect()
+    assert [r["count"] for r in written] == [3, 2, 1, 4, 8, 1]  # only rows from the earliest new trip on
+
+
+def test_city_month_and_trend_streams_resume(spark, tmp_path):
+    d, src = scale_dir("odd"), str(tmp_path / "trips")
+    for _ in _deliver_in_chunks(spark, load_table(spark, d, "trips"), src):
+        months = S.city_month_trips_per_driver_stream(spark, d, source=src, work_dir=str(tmp_path / "m"))
+        weeks = S.driver_cancellation_trend_stream(spark, d, source=src, work_dir=str(tmp_path / "w"))
+        shares = S.driver_cancel_share_stream(spark, d, source=src, work_dir=str(tmp_path / "s"))
+    assert _rows(months, ["city_name", "month"]) == _rows(S.city_month_trips_per_driver_stream(spark, d), ["city_name", "month"])
+    assert _rows(shares, ["driver_uuid"]) == _rows(S.driver_cancel_share_stream(spark, d), ["driver_uuid"])
+    assert_same_rows(weeks, duck_for(d).execute(S.DRIVER_CANCELLATION_TREND_SQL).df())

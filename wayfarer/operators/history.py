@@ -30,7 +30,7 @@ def flag_of(cond: Column) -> Column:
 
 
 def with_history(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str, grain: str = "day",
-                 max_rank: int | None = None) -> DataFrame:
+                 max_rank: int | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Add running counts to every row with non-NULL ``key`` and ``ts``; other rows are dropped.
 
     Adds ``_rank``, ``_rank_flags``, ``_hist_n`` and ``_hist_flags`` (see module constants) and the
@@ -38,10 +38,14 @@ def with_history(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str, gra
     ``flag`` names an integer 0/1 column. With ``max_rank`` only rows whose rank can be at most
     ``max_rank`` are kept and ranked (buckets after the first ``max_rank`` rows are pruned
     before any sorting); ``_hist_*`` are then not computed.
+    If ``df`` holds only the later part of each history, ``earlier`` tells what came before it:
+    ``key, _bucket, _bn, _bf`` with the rows and flagged rows of earlier, possibly longer, buckets.
     """
     valid = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
         "_bucket", F.date_trunc(grain, F.col(ts)))
     buckets = valid.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum(flag).alias("_bf"))
+    if earlier is not None:
+        buckets = buckets.unionByName(earlier)
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         key, "_bucket",
@@ -72,7 +76,7 @@ def first_n_per_key(df: DataFrame, key: str, ts: str, tiebreak: str, n: int, gra
     return with_history(d, key, ts, tiebreak, "_one", grain=grain, max_rank=n).drop("_one", RANK_FLAGS)
 
 
-def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first") -> Column | DataFrame:
+def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first", heads: DataFrame | None = None) -> DataFrame:
     """Flagged share over a bounded part of each row's history; returns ``hist`` with ``_bounded``.
 
     ``hist`` comes from :func:`with_history`. The history of a row is positions 1.._hist_n.
@@ -80,7 +84,8 @@ def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first") ->
     * ``end="first"``: share among its first ``min(n, _hist_n)`` positions. Up to ``n`` rows
       that is the whole history; beyond, it is the entity's first ``n`` rows - one value per
       entity, which is first given to each of its buckets and joined on (key, bucket), so that
-      a busy entity's rows do not meet in one task.
+      a busy entity's rows do not meet in one task. ``heads`` (``key, head_flags``) gives the flagged
+      rows among the first ``n`` of entities whose first ``n`` rows are not in ``hist``.
     * ``end="last"``: share among its last ``min(n, _hist_n)`` positions: running flags at
       ``_hist_n`` minus those at ``_hist_n - n``, looked up by an equi-join on (key, rank) -
       unique keys, so the join has no hot key.
@@ -90,6 +95,8 @@ def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first") ->
     cap = F.least(F.col(HIST_N), F.lit(n))
     if end == "first":
         head = hist.where(F.col(RANK) == F.lit(n)).select(F.col(key).alias("_bk"), F.col(RANK_FLAGS).alias("_head_f"))
+        if heads is not None:
+            head = head.unionByName(heads.select(F.col(key).alias("_bk"), F.col("head_flags").alias("_head_f")))
         head = hist.groupBy(F.col(key).alias("_bk"), F.col("_bucket").alias("_bb")).agg(F.count("*").alias("_rows")).join(head, "_bk").drop("_rows")
         out = hist.join(head, (hist[key] == head["_bk"]) & (hist["_bucket"] == head["_bb"]), "left")
         num = F.when(F.col(HIST_N) <= F.lit(n), F.col(HIST_FLAGS)).otherwise(F.col("_head_f"))

@@ -76,14 +76,20 @@ def build_region_index(regions: DataFrame, cell: float = DEFAULT_CELL) -> DataFr
     return classified.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(cand)).alias("cands"))
 
 
-def assign_region(points: DataFrame, regions: DataFrame, lng: str = "lng", lat: str = "lat",
-                  how: str = "inner", cell: float = DEFAULT_CELL, out: str = "ordinal") -> DataFrame:
+def stored_region_index(regions: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """The cell index, stored, for several calls of :func:`assign_region`."""
+    return store(build_region_index(regions, cell), "region-index")
+
+
+def assign_region(points: DataFrame, regions: DataFrame, lng: str = "lng", lat: str = "lat", how: str = "inner",
+                  cell: float = DEFAULT_CELL, out: str = "ordinal", index: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the lowest ordinal of the regions strictly containing each point.
 
     A point with a NULL coordinate is in no region; NaN must be made NULL. ``how="inner"`` drops points inside no
-    region; ``how="left"`` keeps them with NULL.
+    region; ``how="left"`` keeps them with NULL. ``index`` is the stored index of ``regions`` with the
+    same ``cell``, if there is one already.
     """
-    index = store(build_region_index(regions, cell), "region-index")
+    index = stored_region_index(regions, cell) if index is None else index
     s = F.lit(float(cell))
     px, py = F.col(lng), F.col(lat)
     p = points.withColumn("_cx", F.floor(px / s)).withColumn("_cy", F.floor(py / s))

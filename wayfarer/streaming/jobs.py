@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.columns import in_period, nan_to_null, ratio, to_local_time
-from wayfarer.operators.spatial import assign_region
+from wayfarer.operators.history import HIST_FLAGS, HIST_N, RANK, RANK_FLAGS, bounded_rate, flag_of, with_history
+from wayfarer.operators.spatial import assign_region, stored_region_index
 from wayfarer.plans.accidents import PER_MILLION, parse_accidents
 from wayfarer.plans.regions import invalid_points, valid_coordinates
-from wayfarer.plans.trips import COMPLETED, cancellation_rates
+from wayfarer.plans.trips import CANCELLED, COMPLETED
 from wayfarer.sources import load_table
+from wayfarer.sources.sinks import store
 from wayfarer.sources.tables import ACCIDENTS_RAW_SCHEMA, POINTS_SCHEMA, TRIPS_SCHEMA, table_path
-from wayfarer.streaming.runtime import add_rows, job_dir, read_result, run_available, stream_table
+from wayfarer.streaming.runtime import add_rows, job_dir, read_log, read_result, run_available, stream_table
 
 
 def _source(data_dir: str, name: str, source: str | None) -> str:
@@ -70,9 +72,20 @@ def completed_trips_stream(spark: SparkSession, data_dir: str, source: str | Non
     return read_result(spark, table, COMPLETED_SCHEMA, ["month"])
 
 
-SHARE_SCHEMA = T.StructType([
-    T.StructField("driver_uuid", T.StringType()), T.StructField("trips", T.LongType()),
-    T.StructField("cancelled", T.LongType()), T.StructField("cancelled_share", T.DoubleType())])
+_SHARE_FIELDS = [T.StructField("trips", T.LongType()), T.StructField("cancelled", T.LongType()), T.StructField("cancelled_share", T.DoubleType())]
+SHARE_SCHEMA = T.StructType([T.StructField("driver_uuid", T.StringType()), *_SHARE_FIELDS])
+TREND_SCHEMA = T.StructType([T.StructField("driver_uuid", T.StringType()), T.StructField("week", T.DateType()), *_SHARE_FIELDS])
+
+
+def _cancelled_shares(spark: SparkSession, trips: DataFrame, drivers: DataFrame, work_dir: str, schema: T.StructType) -> DataFrame:
+    """Trips, cancelled trips and their share for each value of the leading columns of ``schema``; rows with a NULL there do not count."""
+    keys = [n for n in schema.names if n not in ("trips", "cancelled", "cancelled_share")]
+    kept = _test_driver_rule(trips, drivers).dropna(subset=keys)
+    counts = kept.dropDuplicates(["uuid"]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("status") == F.lit(CANCELLED)).alias("cancelled"))
+    table = os.path.join(work_dir, "result")
+    run_available(counts, work_dir, _adder(table, lambda b: b.withColumn("cancelled_share", ratio("cancelled", "trips"))))
+    return read_result(spark, table, schema, keys)
 
 
 def driver_cancel_share_stream(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -80,34 +93,42 @@ def driver_cancel_share_stream(spark: SparkSession, data_dir: str, source: str |
     """Each driver's trips, cancelled trips and cancelled share so far, kept by driver."""
     wd = job_dir(spark, "driver-cancel-share", work_dir)
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA).select("uuid", "driver_uuid", "status")
-    kept = _test_driver_rule(trips, load_table(spark, data_dir, "driver")).where(F.col("driver_uuid").isNotNull())
-    counts = kept.dropDuplicates(["uuid"]).groupBy("driver_uuid").agg(
-        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("status") == F.lit("cancelled")).alias("cancelled"))
-    table = os.path.join(wd, "result")
-    def finish(b: DataFrame) -> DataFrame:
-        return b.withColumn("cancelled_share", ratio("cancelled", "trips"))
+    return _cancelled_shares(spark, trips, load_table(spark, data_dir, "driver"), wd, SHARE_SCHEMA)
 
-    run_available(counts, wd, _adder(table, finish))
-    return read_result(spark, table, SHARE_SCHEMA, ["driver_uuid"])
 
+def driver_cancellation_trend_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                                     work_dir: str | None = None) -> DataFrame:
+    """Each driver's trips, cancelled trips and cancelled share by week of request (its Monday, UTC).
 
-CITY_MONTH_SCHEMA = T.StructType([
-    T.StructField("city_name", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("trips", T.LongType()), T.StructField("drivers", T.LongType()),
-    T.StructField("average_trip_per_driver", T.DoubleType())])
+    A late trip counts in its own week, however late; trips without driver or request time do not count."""
+    wd = job_dir(spark, "driver-cancellation-trend", work_dir)
+    trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA).select(
+        "uuid", "driver_uuid", F.trunc("request_at", "week").alias("week"), "status")
+    return _cancelled_shares(spark, trips, load_table(spark, data_dir, "driver"), wd, TREND_SCHEMA)
+
+
+DRIVER_CANCELLATION_TREND_SQL = """
+SELECT driver_uuid, CAST(date_trunc('week', request_at) AS DATE) AS week, count(DISTINCT uuid) AS trips,
+       count(DISTINCT CASE WHEN status = 'cancelled' THEN uuid END) AS cancelled,
+       count(DISTINCT CASE WHEN status = 'cancelled' THEN uuid END) / count(DISTINCT uuid) AS cancelled_share
+FROM trips
+WHERE driver_uuid IS NOT NULL AND request_at IS NOT NULL
+  AND driver_uuid NOT IN (SELECT uuid FROM driver WHERE is_test_account AND uuid IS NOT NULL)
+GROUP BY ALL
+"""
 
 
 DRIVER_MONTH_SCHEMA = T.StructType([
     T.StructField("city_name", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("driver_uuid", T.StringType()), T.StructField("n", T.LongType())])
+    T.StructField("driver_uuid", T.StringType()), T.StructField("n", T.LongType()), T.StructField("part", T.LongType())])
 
 
 def city_month_trips_per_driver_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                                        work_dir: str | None = None, country: str = "United States") -> DataFrame:
     """Trips per driver by city name and local calendar month, kept current as trips arrive.
 
-    The stream keeps a running trip count per (city name, local month, driver); each micro-batch
-    adds those counts to a keyed table and recomputes only the (city, month) rows it touched.
+    Each micro-batch adds its new trips, counted by city name, local month and driver; the result sums
+    these counts up.
     """
     wd = job_dir(spark, "city-month", work_dir)
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA)
@@ -115,27 +136,30 @@ def city_month_trips_per_driver_stream(spark: SparkSession, data_dir: str, sourc
         F.col("uuid").alias("_city"), "city_name", "timezone")
     t = trips.join(cities, F.col("city_uuid") == F.col("_city"), "inner")
     t = t.withColumn("_local", to_local_time("request_at", "timezone")).where(F.col("_local").isNotNull())
-    t = t.select("uuid", "driver_uuid", "city_name", F.trunc("_local", "month").alias("month"))
-    per_driver = t.dropDuplicates(["uuid"]).groupBy("city_name", "month", "driver_uuid").agg(
-        F.count(F.lit(1)).alias("n"))
-    facts = os.path.join(wd, "driver_counts")
-    table = os.path.join(wd, "result")
+    t = t.select("uuid", "driver_uuid", "city_name", F.trunc("_local", "month").alias("month")).dropDuplicates(["uuid"])
+    table = os.path.join(wd, "driver_counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        add_rows(batch, facts, batch_id)
-        touched = batch.select("city_name", "month").distinct()
-        allc = read_result(batch.sparkSession, facts, DRIVER_MONTH_SCHEMA, ["city_name", "month", "driver_uuid"])
-        rows = allc.join(touched, ["city_name", "month"], "left_semi").groupBy("city_name", "month").agg(
-            F.sum("n").alias("trips"), F.count("driver_uuid").alias("drivers"))
-        add_rows(rows.withColumn("average_trip_per_driver", ratio("trips", "drivers")), table, batch_id)
+        counts = batch.groupBy("city_name", "month", "driver_uuid").agg(F.count(F.lit(1)).alias("n"))
+        add_rows(counts.withColumn("part", F.lit(batch_id).cast("long")), table, batch_id)
 
-    run_available(per_driver, wd, on_batch)
-    return read_result(spark, table, CITY_MONTH_SCHEMA, ["city_name", "month"])
+    run_available(t, wd, on_batch, output_mode="append")
+    parts = read_result(spark, table, DRIVER_MONTH_SCHEMA, ["city_name", "month", "driver_uuid", "part"])
+    per_driver = parts.groupBy("city_name", "month", "driver_uuid").agg(F.sum("n").alias("n"))
+    rows = per_driver.groupBy("city_name", "month").agg(F.sum("n").alias("trips"), F.count("driver_uuid").alias("drivers"))
+    return rows.withColumn("average_trip_per_driver", ratio("trips", "drivers"))
 
 
 RATE_SCHEMA = T.StructType([
     T.StructField("driver_uuid", T.StringType()), T.StructField("trip_uuid", T.StringType()),
     T.StructField("pct_cancelled", T.DoubleType()), T.StructField("pct_cancelled_last100", T.DoubleType())])
+_HISTORY_SCHEMA = T.StructType([
+    T.StructField("uuid", T.StringType()), T.StructField("driver_uuid", T.StringType()),
+    T.StructField("request_at", T.TimestampNTZType()), T.StructField("flag", T.IntegerType()), T.StructField("month", T.DateType())])
+_MONTHS_SCHEMA = T.StructType([
+    T.StructField("driver_uuid", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("_bn", T.LongType()), T.StructField("_bf", T.LongType()), T.StructField("part", T.LongType())])
+_HEADS_SCHEMA = T.StructType([T.StructField("driver_uuid", T.StringType()), T.StructField("head_flags", T.LongType())])
 
 
 def cancellation_rate_stream(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -143,27 +167,42 @@ def cancellation_rate_stream(spark: SparkSession, data_dir: str, source: str | N
     """The cancellation-rate table maintained as trips arrive; a late trip revises the rows of
     its driver's later trips.
 
-    New distinct trips are added to a trip history table; the drivers a
-    micro-batch touches are recomputed from their history with the batch job's logic and
-    their rows in the result replaced.
+    A new trip changes nothing before its request. So a micro-batch reads its drivers' trips from the
+    month of their earliest new trip on, and writes the rows from that trip on. What came before is
+    known from two small tables: trips by driver and month, and the cancelled ones among each
+    driver's first ``n`` trips. Pass the same ``n`` when resuming.
     """
     wd = job_dir(spark, "cancellation-rate", work_dir)
-    drivers = load_table(spark, data_dir, "driver")
-    trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA).select(
-        "uuid", "driver_uuid", "request_at", "status")
-    kept = _test_driver_rule(trips, drivers).dropDuplicates(["uuid"])
-    history = os.path.join(wd, "history")
-    table = os.path.join(wd, "result")
-    no_flags = drivers.limit(0)
+    trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA)
+    trips = trips.select("uuid", "driver_uuid", "request_at", flag_of(F.col("status") == F.lit(CANCELLED)).alias("flag"),
+                         F.trunc("request_at", "month").alias("month"))
+    kept = _test_driver_rule(trips, load_table(spark, data_dir, "driver")).dropDuplicates(["uuid"])
+    table, history, months, heads = (os.path.join(wd, name) for name in ("result", "history", "months", "heads"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        add_rows(batch, history, batch_id)
-        touched = batch.select("driver_uuid").distinct()
-        hist = read_result(batch.sparkSession, history, kept.schema, ["uuid"])
-        mine = hist.join(touched, hist["driver_uuid"].eqNullSafe(touched["driver_uuid"]), "left_semi")
-        # the history is already filtered, so no driver is excluded a second time
-        rates = cancellation_rates(mine, no_flags, n=n, end="first")
-        add_rows(rates, table, batch_id)
+        session, batch = batch.sparkSession, batch.checkpoint()
+        undated = F.col("driver_uuid").isNull() | F.col("request_at").isNull()
+        none = F.lit(None).cast("double")
+        add_rows(batch.where(undated).select("driver_uuid", F.col("uuid").alias("trip_uuid"), none.alias("pct_cancelled"),
+                                             none.alias("pct_cancelled_last100")), table, batch_id)
+        new = batch.where(~undated)
+        since = store(new.groupBy("driver_uuid").agg(F.min("request_at").alias("since"), F.min("month").alias("since_month")), "changed-drivers")
+        first = since.agg(F.min("since_month")).first()[0]
+        if first is None:
+            return
+        add_rows(new, history, batch_id, by="month")
+        counts = new.groupBy("driver_uuid", "month").agg(F.count("*").alias("_bn"), F.sum("flag").alias("_bf"))
+        add_rows(counts.withColumn("part", F.lit(batch_id).cast("long")), months, batch_id)
+
+        before = read_result(session, months, _MONTHS_SCHEMA, ["driver_uuid", "month", "part"]).join(since, "driver_uuid").where("month < since_month")
+        before = before.groupBy("driver_uuid").agg(F.max("month").cast("timestamp_ntz").alias("_bucket"), F.sum("_bn").alias("_bn"), F.sum("_bf").alias("_bf"))
+        later = read_log(session, history, _HISTORY_SCHEMA).where(F.col("month") >= F.lit(first)).join(since, "driver_uuid").where("month >= since_month")
+        hist = with_history(later.dropDuplicates(["uuid"]), "driver_uuid", "request_at", "uuid", "flag", earlier=before)
+        known = read_result(session, heads, _HEADS_SCHEMA, ["driver_uuid"]).join(before.where(F.col("_bn") >= n), "driver_uuid", "left_semi")
+        rated = bounded_rate(hist, "driver_uuid", n=n, heads=known).where("request_at >= since")
+        add_rows(rated.select("driver_uuid", F.col("uuid").alias("trip_uuid"), ratio(HIST_FLAGS, HIST_N).alias("pct_cancelled"),
+                              F.col("_bounded").alias("pct_cancelled_last100")), table, batch_id)
+        add_rows(hist.where(F.col(RANK) == n).select("driver_uuid", F.col(RANK_FLAGS).cast("long").alias("head_flags")), heads, batch_id)
 
     run_available(kept, wd, on_batch, output_mode="append")
     return read_result(spark, table, RATE_SCHEMA, ["trip_uuid"])
@@ -207,12 +246,13 @@ def region_totals_stream(spark: SparkSession, data_dir: str, source: str | None
     pts = stream_table(spark, _source(data_dir, "points", source), POINTS_SCHEMA).dropDuplicates(["point_id"])
     names = regions.select(F.col("ordinal").alias("_o"), F.col("name").alias("state"))
     table = os.path.join(wd, "result")
+    index = stored_region_index(regions)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         add_rows(invalid_points(batch.withColumn("widgets", nan_to_null("widgets"))), os.path.join(wd, "skipped"), batch_id)
         usable = batch.where(valid_coordinates() & F.col("widgets").isNotNull() & ~F.isnan("widgets"))
-        sums = assign_region(usable, regions, how="inner").groupBy("ordinal").agg(F.sum("widgets").alias("total_widgets"))
+        sums = assign_region(usable, regions, how="inner", index=index).groupBy("ordinal").agg(F.sum("widgets").alias("total_widgets"))
         sums = sums.join(names, F.col("ordinal") == F.col("_o")).select("state", "total_widgets", F.lit(batch_id).cast("long").alias("part"))
         add_rows(sums, table, batch_id)
 
