@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import duck_for, scale_dir
+from tests.helpers import assert_same_rows
 from wayfarer.plans import supply as S
 
 CASES = [(S.city_peak_trips_in_progress, S.CITY_PEAK_TRIPS_IN_PROGRESS_SQL), (S.city_active_drivers, S.CITY_ACTIVE_DRIVERS_SQL)]
@@ -28,3 +29,19 @@ def test_members_active_lately(spark):
     days = spark.createDataFrame([("x", m, dt.date(2016, 5, d)) for m, d in [("a", 1), ("a", 2), ("b", 2), ("b", 5), ("a", 9)]], "k string, m string, day date")
     got = [(r["day"].day, r["on_day"], r["lately"]) for r in S.active_over(days, "k", "m", "day", 3).orderBy("day").collect()]
     assert got == [(1, 1, 1), (2, 2, 2), (3, 0, 2), (4, 0, 2), (5, 1, 1), (6, 0, 1), (7, 0, 1), (8, 0, 0), (9, 1, 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_driver_shifts_match_sql(spark, scale):
+    assert_same_rows(S.driver_shifts(spark, scale_dir(scale)), duck_for(scale_dir(scale)).execute(S.DRIVER_SHIFTS_SQL).df())
+
+
+def test_shifts_run_over_midnight_and_behind_long_trips(spark):
+    spans = [("1T08:00", "1T08:30"), ("1T08:20", "1T08:40"), ("1T12:00", "1T12:30"), ("1T16:30", "1T17:00"),  # the pauses: 3:20 and 4:00
+             ("1T22:00", "3T01:00"), ("2T10:00", "2T10:30"), ("3T04:59", "3T05:00"), ("3T04:59", "3T05:01"), ("3T09:01", "3T09:01:30")]
+    at = {t: dt.datetime.fromisoformat(f"2016-05-0{t}") for span in spans for t in span}
+    trips = spark.createDataFrame([(str(i), "x", at[a], at[b]) for i, (a, b) in enumerate(spans)],
+                                  "uuid string, driver_uuid string, request_at timestamp_ntz, completed_at timestamp_ntz")
+    got = [tuple(r)[1:] for r in S.shifts(trips).orderBy("shift_start").collect()]
+    assert got == [(at["1T08:00"], at["1T12:30"], 3, 70), (at["1T16:30"], at["1T17:00"], 1, 30),
+                   (at["1T22:00"], at["3T05:01"], 4, 27 * 60 + 2), (at["3T09:01"], at["3T09:01:30"], 1, 0.5)]

@@ -12,7 +12,7 @@ from wayfarer.operators.components import connected_components
 from wayfarer.operators.nearest import nearest_region
 from wayfarer.operators.quantiles import approx_quantile_row, quantile_row
 from wayfarer.operators.simplify import simplify_boundaries
-from wayfarer.operators.spatial import assign_region, region_edges
+from wayfarer.operators.spatial import assign_region, region_edges, stored_region_index
 from wayfarer.session import fresh_work_dir
 from wayfarer.sources import POINTS_SCHEMA, load_table, read_csv, read_regions, store, write_csv, write_geojson, write_table
 
@@ -306,14 +306,18 @@ def geocode_first_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode_totals(spark, data_dir, first_only=True)
 
 
+def geocoded_states(geocodes: DataFrame) -> DataFrame:
+    """The region that each point's latest response names first: ``point_id, geocoded_state``; NULL if none."""
+    first = F.get(F.filter(parse_response("response"), is_region_result), 0)
+    return latest_responses(geocodes).select("point_id", result_region(first).alias("geocoded_state"))
+
+
 def region_assignment_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and widgets by the region that boundaries give and the one the geocoder's latest response names.
 
     Covers all points with a response. NULL stands for no region; names are compared in composed form.
     """
-    r = parse_response("response")
-    named = latest_responses(_geocodes(spark, data_dir)).select("point_id", result_region(F.get(F.filter(r, is_region_result), 0)).alias("geocoded_state"))
-    pts = distinct_points(spark, data_dir).join(named, "point_id")
+    pts = distinct_points(spark, data_dir).join(geocoded_states(_geocodes(spark, data_dir)), "point_id")
     regions = _regions(spark, data_dir)
     placed = assign_region(pts.withColumns({c: nan_to_null(c) for c in ("lng", "lat")}), regions, how="left")
     pairs = placed.groupBy("ordinal", "geocoded_state").agg(F.count("*").alias("points"), F.sum(F.coalesce("widgets", F.lit(0.0))).alias("widgets"))
@@ -322,6 +326,38 @@ def region_assignment_crosscheck(spark: SparkSession, data_dir: str) -> DataFram
         F.sum("points").alias("points"), F.sum("widgets").alias("widgets"))
 
 
+def recovered_totals(points: DataFrame, regions: DataFrame, geocodes: DataFrame, within: float = 0.1) -> DataFrame:
+    """Points and widgets by region and by the way in which the region was found: ``state, way, points, total_widgets``.
+
+    The first way that gives a region counts: ``boundary`` (the point lies in it), ``exchanged`` (it
+    does with longitude and latitude exchanged), ``geocode`` (the latest response names it), ``nearest``
+    (it is at most ``within`` degrees away). Other points have way ``none`` and no state, so the rows
+    add up to all ``points``. Only points that one way leaves over are looked at by the next.
+    """
+    index = stored_region_index(regions)
+    points = points.select("point_id", "widgets", *(nan_to_null(c).alias(c) for c in ("lng", "lat")))
+    placed = store(assign_region(points, regions, how="left", index=index), "placed-points")
+    rest = assign_region(placed.where("ordinal is null").drop("ordinal"), regions, lng="lat", lat="lng", how="left", out="exchanged", index=index)
+    names = regions.groupBy(composed("name").alias("_name")).agg(F.min("ordinal").alias("geocode"))
+    named = geocoded_states(geocodes).join(names, composed("geocoded_state") == F.col("_name")).select("point_id", "geocode")
+    rest = store(rest.join(named, "point_id", "left"), "unplaced-points")
+    lost = rest.where("exchanged is null and geocode is null and lng between -180 and 180 and lat between -90 and 90")
+    near = nearest_region(store(lost.select("point_id", "lng", "lat"), "unplaced-points"), regions).where(F.col("distance") <= within)
+    rest = rest.join(near.select("point_id", F.col("ordinal").alias("nearest")), "point_id", "left")
+    ways = ("exchanged", "geocode", "nearest")
+    way = F.coalesce(*(F.when(F.col(w).isNotNull(), F.lit(w)) for w in ways), F.lit("none"))
+    every = placed.where("ordinal is not null").select("ordinal", F.lit("boundary").alias("way"), "widgets").unionByName(
+        rest.select(F.coalesce(*ways).alias("ordinal"), way.alias("way"), "widgets"))
+    totals = every.groupBy("ordinal", "way").agg(F.count("*").alias("points"), F.sum("widgets").alias("total_widgets"))
+    return totals.join(_names(regions), F.col("ordinal") == F.col("_o"), "left").select(F.col("name").alias("state"), "way", "points", "total_widgets")
+
+
+def widget_totals_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region totals after the quantile cut that lose no point silently; see :func:`recovered_totals`."""
+    points = trim_widgets(distinct_points(spark, data_dir).where(F.col("widgets").isNotNull()))
+    return recovered_totals(points, _regions(spark, data_dir), _geocodes(spark, data_dir))
+
+
 def geocode_response_rejects(spark: SparkSession, data_dir: str, quarantine_to: str | None = None) -> DataFrame:
     """Stored responses that cannot be read: ``missing`` (NULL) or ``malformed``; optionally written."""
     g = _geocodes(spark, data_dir)

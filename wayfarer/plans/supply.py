@@ -1,4 +1,4 @@
-"""Driver supply by city: the most trips under way at once, and the drivers who have been active lately."""
+"""Driver supply: the most trips under way at once and active drivers by city, and each driver's shifts."""
 
 from __future__ import annotations
 
@@ -84,6 +84,44 @@ def city_active_drivers(spark: SparkSession, data_dir: str, length: int = 28) ->
     return counts.join(cities, "city_uuid").select("city_uuid", "city_name", "day", F.col("on_day").alias("drivers_on_day"), F.col("lately").alias("active_drivers"))
 
 
+def shifts(trips: DataFrame, driver: str = "driver_uuid", pause_hours: int = 4) -> DataFrame:
+    """Each driver's trips, cut into shifts where at least ``pause_hours`` pass without a trip under way.
+
+    ``trips`` has one row per trip: ``uuid``, the driver, ``request_at`` and a later ``completed_at``.
+    Returns ``driver, shift_start, shift_end, trips, busy_minutes``; overlapping trips keep a driver
+    busy once. A trip needs to know when all earlier ones had ended: those of its day are in its
+    window, those of the days before are summed up by day. Days are then reduced to their pieces of shifts,
+    which are put together, so no task sorts all trips of a busy driver.
+    """
+    trips = trips.withColumn("day", F.to_date("request_at"))
+    earlier = Window.partitionBy(driver).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = trips.groupBy(driver, "day").agg(F.max("completed_at").alias("latest")).select(driver, "day", F.max("latest").over(earlier).alias("days_before"))
+    in_day = Window.partitionBy(driver, "day").orderBy("request_at", "uuid")
+    ended = F.greatest("days_before", F.max("completed_at").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = trips.join(days, [driver, "day"]).withColumn("ended", ended)
+    begins = F.col("ended").isNull() | (F.col("request_at") >= F.col("ended") + F.make_dt_interval(hours=F.lit(pause_hours)))
+    free_from = F.greatest("request_at", "ended")
+    busy = F.when(F.col("completed_at") > free_from, F.col("completed_at") - free_from)
+    rows = rows.withColumn("begins", begins.cast("int")).withColumn("busy", busy).withColumn("piece", F.sum("begins").over(in_day))
+    pieces = rows.groupBy(driver, "day", "piece").agg(
+        F.min("request_at").alias("shift_start"), F.max("completed_at").alias("shift_end"), F.count("*").alias("trips"), F.sum("busy").alias("busy"))
+    number = F.sum(F.when(F.col("piece") > 0, 1).otherwise(0)).over(Window.partitionBy(driver).orderBy("day", "piece"))
+    whole = pieces.withColumn("shift", number).groupBy(driver, "shift").agg(
+        F.min("shift_start").alias("shift_start"), F.max("shift_end").alias("shift_end"), F.sum("trips").alias("trips"), F.sum("busy").alias("busy"))
+    minutes = sum((F.date_part(F.lit(unit), "busy").cast("double") * n for unit, n in (("DAY", 1440), ("HOUR", 60), ("MINUTE", 1))), F.lit(0.0))
+    return whole.select(driver, "shift_start", "shift_end", "trips", (minutes + F.date_part(F.lit("SECOND"), "busy").cast("double") / 60).alias("busy_minutes"))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each driver worked: shifts between pauses of four hours or more, over midnight if need be.
+
+    Trips of every status that end after they begin count; those of test accounts do not.
+    """
+    trips = load_table(spark, data_dir, "trips").where("driver_uuid is not null and request_at < completed_at")
+    trips = without_test_drivers(trips.select("uuid", "driver_uuid", "request_at", "completed_at"), load_table(spark, data_dir, "driver"))
+    return shifts(dedupe_trips(trips))
+
+
 # -- the same results in SQL (DuckDB dialect) --------------------------------------------------
 
 _LOCAL_DAY = f"CAST({LOCAL_REQUEST_TIME_SQL} AS DATE)"
@@ -109,3 +147,14 @@ d AS (SELECT city_uuid, city_name, CAST(unnest(generate_series(first, last, INTE
 SELECT d.city_uuid, d.city_name, d.day, count(DISTINCT CASE WHEN a.day = d.day THEN a.driver_uuid END) AS drivers_on_day,
        count(DISTINCT a.driver_uuid) AS active_drivers
 FROM d LEFT JOIN a ON a.city_uuid = d.city_uuid AND a.day BETWEEN d.day - 27 AND d.day GROUP BY ALL"""
+
+
+DRIVER_SHIFTS_SQL = """
+WITH t AS (SELECT DISTINCT uuid, driver_uuid, request_at, completed_at FROM trips
+           WHERE driver_uuid IS NOT NULL AND request_at < completed_at
+             AND NOT EXISTS (SELECT 1 FROM driver d WHERE d.uuid = driver_uuid AND d.is_test_account)),
+p AS (SELECT *, max(completed_at) OVER (PARTITION BY driver_uuid ORDER BY request_at, uuid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended FROM t),
+s AS (SELECT *, count(*) FILTER (ended IS NULL OR request_at >= ended + INTERVAL 4 HOUR) OVER (PARTITION BY driver_uuid ORDER BY request_at, uuid) AS shift FROM p)
+SELECT driver_uuid, min(request_at) AS shift_start, max(completed_at) AS shift_end, count(*) AS trips,
+       sum(greatest(0, epoch_us(completed_at) - epoch_us(greatest(request_at, coalesce(ended, request_at))))) / 60e6 AS busy_minutes
+FROM s GROUP BY driver_uuid, shift"""
