@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.llm.languages import fit_languages, predict_languages
 from wayfarer.llm.near_duplicates import one_of_each
-from wayfarer.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from wayfarer.llm.toxicity import KINDS, ToxicityModel, fit_toxicity, score_toxicity, without_toxic
 
 # Made-up languages: syllables that each prefers.
 SYLLABLES = {"en": ["the", "ing", "and", "er"], "de": ["sch", "ung", "ein", "er"], "fr": ["eau", "oi", "ent", "er"], "es": ["cion", "ado", "ll", "er"]}
@@ -48,3 +50,14 @@ def test_one_of_each_group_stays(spark):
     kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
     assert sorted((r.doc_id, r.text) for r in kept if r.text) == [(1, text), (2, text + " more"), (2, "another text"), (5, "alone")]
     assert {r.doc_id for r in kept if not r.text} == {3, 4}
+
+
+@pytest.mark.parametrize("text,kind", [  # made-up sentences with a made-up insult
+    ("je vais te tuer", "threat"), ("te voy a matar", "threat"), ("ich töte dich", "threat"), ("he is killing her", "threat"),
+    ("he is not killing her", None), ("he said they kill him", None), ("the frost kills", None), ("a skilled painter told you", None),
+    ("such a blorfo", "insult"), ("you blorfo", "targeted insult"), ("you are not a blorfo", "denied insult"), ("she said you are a blorfo", "reported insult"),
+])
+def test_each_kind_of_clause(spark, text, kind):
+    model = ToxicityModel({"blorfo": 3.0}, np.ones(len(KINDS) + 1), -3.0)
+    docs = spark.createDataFrame([(1, f"Good morning. {text}, and so on.")], "doc_id long, text string")
+    assert [c["kind"] for c in score_toxicity(docs, model).first()["clauses"]] == ([kind] if kind else [])

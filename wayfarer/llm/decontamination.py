@@ -72,7 +72,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                      item_text_col: str = "text", window: int = 10, min_item_words: int = 10) -> DataFrame:
+                      item_text_col: str = "text", window: int = 10, min_item_words: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, in whose text ``benchmark_passages`` finds nothing.
 
     Items of fewer than ``min_item_words`` words are not looked for: they may be everyday phrases.

@@ -30,10 +30,11 @@ SAMPLE = 5000
 STEMS = (4, 5, 6)
 LEAST_WEIGHT = 2.0
 
-#: Words of the grammar other than insults, in English, German, French and Spanish.
+#: Words of the grammar other than insults, in English, German, French and Spanish. A threat is the
+#: beginning of a verb's forms.
 WORDS = {
-    "threat": "kill hurt destroy attack töten verletzen vernichten tuer détruire frapper matar destruir golpear",
-    "target": "you your he she they him her them du dich ihr er sie ihn tu toi vous il elle ils tú usted él ella ellos",
+    "threat": "kill murder hurt destroy attack töt ermord umbring verletz vernicht tuer détrui frapp matar destru golpea",
+    "target": "you your he she they him her them du dich dir ihr euch er sie ihn ihm ihnen tu te toi vous il elle ils elles lui leur tú ti usted ustedes os él ella ellos ellas",
     "negation": "not no never isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás",
     "reporting": "said says wrote called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -93,10 +94,11 @@ class _Reader:
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
-        self.symbol = {w: SYMBOLS.index(k) for k, words in WORDS.items() for w in words.split()}
+        self.threats = tuple(WORDS["threat"].split())
+        self.symbol = {w: SYMBOLS.index(k) for k, words in WORDS.items() if k != "threat" for w in words.split()}
         self.table, self.kind = compose(TRANSDUCERS)
         self.starts = ahocorasick.Automaton()
-        for w in {*(i.rstrip("*") for i in insults), *WORDS["threat"].split()}:
+        for w in {*(i.rstrip("*") for i in insults), *self.threats}:
             self.starts.add_word(w, len(w))
         if len(self.starts):
             self.starts.make_automaton()
@@ -105,6 +107,9 @@ class _Reader:
         get = self.insults.get
         return max(get(word, 0.0), *(get(word[:n] + "*", 0.0) for n in STEMS))
 
+    def symbol_of(self, word: str) -> int:
+        return SYMBOLS.index("threat") if word.startswith(self.threats) else self.symbol.get(word, 0)
+
     def clauses(self, text: str) -> Iterator[tuple[int, int, int, float]]:
         """Start, end, kind and weight of each matched clause."""
         if not len(self.starts):
@@ -123,7 +128,7 @@ class _Reader:
             for m in _WORD.finditer(text, start, end):
                 w = self.weight(m[0])
                 total += w
-                state = self.table[state][1 if w else self.symbol.get(m[0], 0)]
+                state = self.table[state][1 if w else self.symbol_of(m[0])]
             if (kind := self.kind[state]) is not None:
                 yield start, end, kind, total or LEAST_WEIGHT
             done = end

@@ -47,12 +47,13 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(payload_col, F.lit("")).alias("payload"))
     brief = pages.select("page_id", F.sha1(F.col("payload").cast("binary")).alias("digest"), F.octet_length("payload").alias("bytes"))
     n, total = brief.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    shard = _shards(brief, n, int(total) // shard_bytes + 1)
+    shards = int(total) // shard_bytes + 1
+    shard = _shards(brief, n, shards)
     stored = brief.where(F.col("bytes") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
     notes = brief.join(stored, "digest").where((F.col("bytes") >= revisit_bytes) & (F.col("page_id") != F.col("refers_to"))).select(
         "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("payload"), "digest", "refers_to").distinct()
     rows = notes.unionByName(pages, allowMissingColumns=True)
-    dealt = shard(rows).repartition("shard").sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", "payload")
+    dealt = shard(rows).repartition(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", "payload")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, at = fs.FileSystem.from_uri(folder)
