@@ -11,6 +11,10 @@ buckets (a day by default):
 
 Every shuffle is keyed by (driver, bucket) or finer, so one driver's trips spread over as many
 tasks as it has active buckets. The results equal a window over the whole driver.
+
+Most drivers have few trips a day, so for them the buckets would be as many as the trips.
+:func:`running_shares` therefore cuts only the timelines of busy drivers and shuffles all other
+rows once, to a plain window.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ RANK = "_rank"            # 1-based position in (time, tiebreak) order within th
 RANK_FLAGS = "_rank_flags"  # flagged rows among positions 1.._rank
 HIST_N = "_hist_n"        # rows with time <= this row's time (ties included)
 HIST_FLAGS = "_hist_flags"  # flagged rows among them
+BOUNDED = "_bounded"      # flagged share of a bounded part of the history
+BUSY = 200_000            # rows of one entity that a single window may hold
 
 
 def flag_of(cond: Column) -> Column:
@@ -105,3 +111,45 @@ def bounded_rate(hist: DataFrame, key: str, n: int = 100, end: str = "first", he
     out = hist.join(back, (hist[key] == F.col("_bk")) & ((F.col(HIST_N) - F.lit(n)) == F.col("_brank")), "left")
     num = F.col(HIST_FLAGS) - F.coalesce(F.col("_back_f"), F.lit(0))
     return out.withColumn("_bounded", F.try_divide(num.cast("double"), cap.cast("double"))).drop("_bk", "_brank", "_back_f")
+
+
+def running_shares(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str, n: int = 100, end: str = "first",
+                   earlier: DataFrame | None = None, heads: DataFrame | None = None, busy: int = BUSY) -> DataFrame:
+    """Running counts and the bounded share of every row: ``_rank``, ``_rank_flags``, ``_hist_n``, ``_hist_flags``, ``_bounded``.
+
+    The results are those of :func:`with_history` and :func:`bounded_rate`, which here serve only
+    entities with more than ``busy`` rows; the others' rows are shuffled once. ``df`` may hold copies of
+    rows, equal in all columns: they count once. ``earlier`` and ``heads`` are those of the two functions,
+    for ``end="first"``.
+    """
+    if end not in ("first", "last"):
+        raise ValueError("end must be 'first' or 'last'")
+    df = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    # at most one key for each ``busy`` rows, so the list is small
+    crowded = F.broadcast(df.groupBy(F.col(key).alias("_busy")).agg(F.count("*").alias("_rows")).where(F.col("_rows") > busy).select("_busy"))
+    is_busy = F.col(key) == F.col("_busy")
+    cut = with_history(df.join(crowded, is_busy, "left_semi").dropDuplicates([tiebreak]), key, ts, tiebreak, flag, earlier=earlier)
+    cut = bounded_rate(cut, key, n=n, end=end, heads=heads)
+
+    in_order = Window.partitionBy(key).orderBy(ts, tiebreak)
+    before = F.lag(tiebreak).over(in_order)
+    rows = df.join(crowded, is_busy, "left_anti").withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col(tiebreak)))
+    off_n = off_flags = off_head = F.lit(0)
+    if earlier is not None:
+        past = earlier.groupBy(key).agg(F.sum("_bn").alias("_off_n"), F.sum("_bf").alias("_off_f"))
+        if heads is not None:
+            past = past.join(heads, key, "left")
+        rows = rows.join(past, key, "left")
+        off_n, off_flags = F.coalesce("_off_n", F.lit(0)), F.coalesce("_off_f", F.lit(0))
+        off_head = F.when(off_n >= n, F.col("head_flags")).otherwise(off_flags) if heads is not None else off_flags
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left_out = F.coalesce(F.sum(flag).over(in_order.rowsBetween(Window.unboundedPreceding, -n)), F.lit(0))
+    rows = rows.withColumns({RANK: off_n + F.row_number().over(in_order), RANK_FLAGS: off_flags + F.sum(flag).over(upto), "_left_out": left_out})
+    with_ties = Window.partitionBy(key).orderBy(ts)
+    head = off_head + F.sum(F.when(F.col(RANK) <= n, F.col(flag)).otherwise(0)).over(with_ties)
+    counts = {HIST_N: F.max(RANK).over(with_ties), HIST_FLAGS: F.max(RANK_FLAGS).over(with_ties)}
+    part = head if end == "first" else F.max(RANK_FLAGS).over(with_ties) - F.max("_left_out").over(with_ties)
+    rows = rows.withColumns(counts | {"_part": part})
+    rows = rows.withColumn(BOUNDED, F.try_divide(F.col("_part").cast("double"), F.least(F.col(HIST_N), F.lit(n)).cast("double")))
+    columns = [*df.columns, RANK, RANK_FLAGS, HIST_N, HIST_FLAGS, BOUNDED]
+    return rows.select(columns).unionByName(cut.select(columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import in_period, ratio, to_local_time, ts_literal
-from wayfarer.operators.history import HIST_FLAGS, HIST_N, bounded_rate, first_n_per_key, flag_of, with_history
+from wayfarer.operators.history import BOUNDED, HIST_FLAGS, HIST_N, first_n_per_key, flag_of, running_shares
 from wayfarer.operators.joins import exclude_flagged
 from wayfarer.session import fresh_work_dir
 from wayfarer.sources import load_table, save_table
@@ -157,26 +157,24 @@ def trips_per_driver_by_city_id(spark: SparkSession, data_dir: str, country: str
 
 # -- running cancellation rates ----------------------------------------------------------------
 
-def cancellation_history(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split deduplicated trips into (rows with running counts, rows that have no history).
+def cancellation_history(trips: DataFrame, n: int = 100, end: str = "first") -> tuple[DataFrame, DataFrame]:
+    """Split trips into (rows with running counts and shares, rows that have no history), copies once.
 
     Rows with NULL driver or request time match no history and join no other row's history.
     """
-    t = trips.select("uuid", "driver_uuid", "request_at", "status").withColumn(
-        "_flag", flag_of(F.col("status") == F.lit(CANCELLED)))
-    hist = with_history(t, "driver_uuid", "request_at", "uuid", "_flag")
-    orphans = t.where(F.col("driver_uuid").isNull() | F.col("request_at").isNull())
+    t = trips.select("uuid", "driver_uuid", "request_at", flag_of(F.col("status") == F.lit(CANCELLED)).alias("_flag"))
+    hist = running_shares(t, "driver_uuid", "request_at", "uuid", "_flag", n=n, end=end)
+    orphans = dedupe_trips(t.where(F.col("driver_uuid").isNull() | F.col("request_at").isNull()))
     return hist, orphans
 
 
 def cancellation_rates(trips: DataFrame, drivers: DataFrame, n: int = 100, end: str = "first",
                        bounded_name: str = "pct_cancelled_last100") -> DataFrame:
     """Per kept trip: cancelled share of the driver's history and of a bounded part of it."""
-    kept = dedupe_trips(without_test_drivers(trips.select("uuid", "driver_uuid", "request_at", "status"), drivers))
-    hist, orphans = cancellation_history(kept)
-    rated = bounded_rate(hist, "driver_uuid", n=n, end=end)
+    kept = without_test_drivers(trips.select("uuid", "driver_uuid", "request_at", "status"), drivers)
+    rated, orphans = cancellation_history(kept, n=n, end=end)
     out = rated.select("driver_uuid", F.col("uuid").alias("trip_uuid"),
-                       ratio(HIST_FLAGS, HIST_N).alias("pct_cancelled"), F.col("_bounded").alias(bounded_name))
+                       ratio(HIST_FLAGS, HIST_N).alias("pct_cancelled"), F.col(BOUNDED).alias(bounded_name))
     none = orphans.select("driver_uuid", F.col("uuid").alias("trip_uuid"),
                           F.lit(None).cast("double").alias("pct_cancelled"),
                           F.lit(None).cast("double").alias(bounded_name))
@@ -222,8 +220,7 @@ def cancellation_rate_latest100(spark: SparkSession, data_dir: str, n: int = 100
 
 def driver_trip_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip: the driver's trips and cancelled trips requested at or before it (ties included)."""
-    t = dedupe_trips(_trips(spark, data_dir).select("uuid", "driver_uuid", "request_at", "status"))
-    hist, orphans = cancellation_history(t)
+    hist, orphans = cancellation_history(_trips(spark, data_dir))
     out = hist.select(F.col("uuid").alias("trip_uuid"), "driver_uuid",
                       F.col(HIST_N).cast("bigint").alias("trips_so_far"),
                       F.col(HIST_FLAGS).cast("bigint").alias("cancelled_so_far"))
