@@ -18,3 +18,11 @@ def test_shares_are_the_same_however_busy_a_key_is(spark, end, busy):
         past = [f for _, _, f in sorted((t, j, f) for key, j, t, f in ROWS if key == k and t <= at)]
         part = past[:6] if end == "first" else past[-6:]
         assert got[i] == pytest.approx((len(past), sum(past), sum(part) / len(part)))
+
+
+@pytest.mark.parametrize("end", ["first", "last"])
+def test_rows_of_usual_keys_meet_in_no_join(spark, end):
+    """The part for all but busy keys has windows by key only, and joins nothing but the short list of busy keys."""
+    df = spark.createDataFrame(ROWS, "k string, id string, at timestamp_ntz, flag int")
+    plan = running_shares(df, "k", "at", "id", "flag", end=end)._jdf.queryExecution().sparkPlan().children().head().toString()
+    assert plan.count("Window [") == 3 and plan.count("Join") == plan.count("BroadcastHashJoin") == 1
