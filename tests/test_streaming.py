@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from tests.helpers import assert_same_rows
 from wayfarer.plans import accidents as A
 from wayfarer.plans import regions as R
 from wayfarer.plans import trips as T
+from wayfarer.session import checkpoint_root
 from wayfarer.sources import load_table
 from wayfarer.streaming import jobs as S
 
@@ -146,3 +148,13 @@ def test_city_month_and_trend_streams_resume(spark, tmp_path):
     assert _rows(months, ["city_name", "month"]) == _rows(S.city_month_trips_per_driver_stream(spark, d), ["city_name", "month"])
     assert _rows(shares, ["driver_uuid"]) == _rows(S.driver_cancel_share_stream(spark, d), ["driver_uuid"])
     assert_same_rows(weeks, duck_for(d).execute(S.DRIVER_CANCELLATION_TREND_SQL).df())
+
+
+def test_cancellation_rate_stream_writes_new_trips_once(spark, tmp_path):
+    """New trips go to the history only, not to a checkpoint besides."""
+    d, work = scale_dir("sf0.001"), str(tmp_path / "w")
+    root = checkpoint_root(spark)
+    copies = glob.glob(f"{root}/**/rdd-*", recursive=True)
+    rates = S.cancellation_rate_stream(spark, d, work_dir=work)
+    assert glob.glob(f"{root}/**/rdd-*", recursive=True) == copies
+    assert spark.read.parquet(f"{work}/history").count() == rates.count() > 0

@@ -9,13 +9,14 @@ available, then returns the maintained result table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.columns import in_period, nan_to_null, ratio, to_local_time
-from wayfarer.operators.history import HIST_FLAGS, HIST_N, RANK, RANK_FLAGS, bounded_rate, flag_of, with_history
+from wayfarer.operators.history import BOUNDED, HIST_FLAGS, HIST_N, RANK, RANK_FLAGS, flag_of, running_shares
 from wayfarer.operators.spatial import assign_region, stored_region_index
 from wayfarer.plans.accidents import PER_MILLION, parse_accidents
 from wayfarer.plans.regions import invalid_points, valid_coordinates
@@ -155,7 +156,9 @@ RATE_SCHEMA = T.StructType([
     T.StructField("pct_cancelled", T.DoubleType()), T.StructField("pct_cancelled_last100", T.DoubleType())])
 _HISTORY_SCHEMA = T.StructType([
     T.StructField("uuid", T.StringType()), T.StructField("driver_uuid", T.StringType()),
-    T.StructField("request_at", T.TimestampNTZType()), T.StructField("flag", T.IntegerType()), T.StructField("month", T.DateType())])
+    T.StructField("request_at", T.TimestampNTZType()), T.StructField("flag", T.IntegerType()), T.StructField("attempt", T.StringType()), T.StructField("month", T.DateType())])
+_PLACE_SCHEMA = T.StructType([
+    T.StructField("driver_uuid", T.StringType()), T.StructField("place", T.LongType()), T.StructField("head_flags", T.LongType())])
 _MONTHS_SCHEMA = T.StructType([
     T.StructField("driver_uuid", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("_bn", T.LongType()), T.StructField("_bf", T.LongType()), T.StructField("part", T.LongType())])
@@ -171,6 +174,9 @@ def cancellation_rate_stream(spark: SparkSession, data_dir: str, source: str | N
     month of their earliest new trip on, and writes the rows from that trip on. What came before is
     known from two small tables: trips by driver and month, and the cancelled ones among each
     driver's first ``n`` trips. Pass the same ``n`` when resuming.
+
+    New trips are written once, to the history, and read from there under the name of the attempt
+    that wrote them.
     """
     wd = job_dir(spark, "cancellation-rate", work_dir)
     trips = stream_table(spark, _source(data_dir, "trips", source), TRIPS_SCHEMA)
@@ -180,29 +186,34 @@ def cancellation_rate_stream(spark: SparkSession, data_dir: str, source: str | N
     table, history, months, heads = (os.path.join(wd, name) for name in ("result", "history", "months", "heads"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session, batch = batch.sparkSession, batch.checkpoint()
+        session, attempt = batch.sparkSession, uuid.uuid4().hex
+        add_rows(batch.withColumn("attempt", F.lit(attempt)), history, batch_id, by="month")
+        trips_so_far = read_log(session, history, _HISTORY_SCHEMA)
+        arrived = trips_so_far.where(F.col("attempt") == attempt)
         undated = F.col("driver_uuid").isNull() | F.col("request_at").isNull()
         none = F.lit(None).cast("double")
-        add_rows(batch.where(undated).select("driver_uuid", F.col("uuid").alias("trip_uuid"), none.alias("pct_cancelled"),
-                                             none.alias("pct_cancelled_last100")), table, batch_id)
-        new = batch.where(~undated)
-        since = store(new.groupBy("driver_uuid").agg(F.min("request_at").alias("since"), F.min("month").alias("since_month")), "changed-drivers")
+        add_rows(arrived.where(undated).select("driver_uuid", F.col("uuid").alias("trip_uuid"), none.alias("pct_cancelled"),
+                                               none.alias("pct_cancelled_last100")), table, batch_id)
+        counts = store(arrived.where(~undated).groupBy("driver_uuid", "month").agg(
+            F.count("*").alias("_bn"), F.sum("flag").alias("_bf"), F.min("request_at").alias("since")), "new-trips-by-month")
+        since = store(counts.groupBy("driver_uuid").agg(F.min("since").alias("since"), F.min("month").alias("since_month")), "changed-drivers")
         first = since.agg(F.min("since_month")).first()[0]
         if first is None:
             return
-        add_rows(new, history, batch_id, by="month")
-        counts = new.groupBy("driver_uuid", "month").agg(F.count("*").alias("_bn"), F.sum("flag").alias("_bf"))
-        add_rows(counts.withColumn("part", F.lit(batch_id).cast("long")), months, batch_id)
+        add_rows(counts.drop("since").withColumn("part", F.lit(batch_id).cast("long")), months, batch_id)
 
         before = read_result(session, months, _MONTHS_SCHEMA, ["driver_uuid", "month", "part"]).join(since, "driver_uuid").where("month < since_month")
-        before = before.groupBy("driver_uuid").agg(F.max("month").cast("timestamp_ntz").alias("_bucket"), F.sum("_bn").alias("_bn"), F.sum("_bf").alias("_bf"))
-        later = read_log(session, history, _HISTORY_SCHEMA).where(F.col("month") >= F.lit(first)).join(since, "driver_uuid").where("month >= since_month")
-        hist = with_history(later.dropDuplicates(["uuid"]), "driver_uuid", "request_at", "uuid", "flag", earlier=before)
+        before = store(before.groupBy("driver_uuid").agg(
+            F.max("month").cast("timestamp_ntz").alias("_bucket"), F.sum("_bn").alias("_bn"), F.sum("_bf").alias("_bf")), "earlier-trips")
+        later = trips_so_far.where(F.col("month") >= F.lit(first)).join(since, "driver_uuid").where("month >= since_month")
         known = read_result(session, heads, _HEADS_SCHEMA, ["driver_uuid"]).join(before.where(F.col("_bn") >= n), "driver_uuid", "left_semi")
-        rated = bounded_rate(hist, "driver_uuid", n=n, heads=known).where("request_at >= since")
+        rated = running_shares(later.select("uuid", "driver_uuid", "request_at", "flag", "since"), "driver_uuid", "request_at", "uuid", "flag",
+                               n=n, earlier=before, heads=known).where("request_at >= since")
         add_rows(rated.select("driver_uuid", F.col("uuid").alias("trip_uuid"), ratio(HIST_FLAGS, HIST_N).alias("pct_cancelled"),
-                              F.col("_bounded").alias("pct_cancelled_last100")), table, batch_id)
-        add_rows(hist.where(F.col(RANK) == n).select("driver_uuid", F.col(RANK_FLAGS).cast("long").alias("head_flags")), heads, batch_id)
+                              F.col(BOUNDED).alias("pct_cancelled_last100"), F.col(RANK).cast("long").alias("place"),
+                              F.col(RANK_FLAGS).cast("long").alias("head_flags")), table, batch_id)
+        reached = read_log(session, table, _PLACE_SCHEMA).where((F.col("_batch") == batch_id) & (F.col("place") == n))
+        add_rows(reached.select("driver_uuid", "head_flags"), heads, batch_id)
 
     run_available(kept, wd, on_batch, output_mode="append")
     return read_result(spark, table, RATE_SCHEMA, ["trip_uuid"])
