@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_for, scale_dir
+from wayfarer.plans import forecasts
 from wayfarer.plans.forecasts import cancellation_chances, trip_cancellation_forecast
+from wayfarer.sources import store
 
 EARLIER_SHARE_SQL = """
 SELECT count(DISTINCT CASE WHEN status = 'cancelled' THEN uuid END) / count(DISTINCT uuid) FROM trips
@@ -43,3 +45,12 @@ def test_chances_depend_on_earlier_trips_only(spark):
     assert alone.where(F.col("probability").isNull()).count() == 3
     same = cancellation_chances(_trips(spark, [("a", 2016, 0), ("b", 2016, 0), ("a", 2017, 1)]), "2017-01-01 00:00:00").collect()
     assert len(same) == 1 and 0 < same[0].probability < 0.5
+
+
+def test_earlier_trips_are_stored_without_their_names(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(forecasts, "store", lambda df, purpose: stored.setdefault(f"{purpose}-{len(stored)}" if purpose in stored else purpose, store(df, purpose)))
+    rows = [("a", 2016, 0), ("b", 2016, 1), ("a", 2016, 1), ("a", 2017, 1)]
+    assert [r.trip_uuid for r in cancellation_chances(_trips(spark, rows), "2017-01-01 00:00:00").collect()] == ["3"]
+    assert [r.uuid for r in stored["trip-traits"].where("uuid is not null").collect()] == ["3"]
+    assert stored["trip-odds"].where("driver_uuid is not null").count() == 1

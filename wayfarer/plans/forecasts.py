@@ -25,7 +25,7 @@ def log_odds(rows: DataFrame, trait: str, label: str, share: float, prior: float
     A fold's own rows are left out, so that no row helps to describe itself; the fold ``NEW`` gets all.
     ``prior`` rows with the overall ``share`` are added to each value, which keeps rare ones near it.
     """
-    folds = rows.groupBy(trait, "fold").agg(F.count("*").alias("n"), F.sum(label).alias("yes"))
+    folds = store(rows.groupBy(trait, "fold").agg(F.count("*").alias("n"), F.sum(label).alias("yes")), "trait-counts")
     every = folds.groupBy(trait).agg(F.sum("n").alias("all_n"), F.sum("yes").alias("all_yes"))
     others = folds.join(every, trait).select(trait, "fold", (F.col("all_n") - F.col("n")).alias("n"), (F.col("all_yes") - F.col("yes")).alias("yes"))
     known = others.unionByName(every.select(trait, F.lit(NEW).alias("fold"), F.col("all_n").alias("n"), F.col("all_yes").alias("yes")))
@@ -42,23 +42,27 @@ def cancellation_chances(trips: DataFrame, start: str, prior: float = 20.0, fold
     probability is NULL.
     """
     past = F.col("request_at") < ts_literal(start)
-    n, yes = trips.where(past).agg(F.count("*"), F.sum("flag")).first()
+    # Only new trips are named in the result: the others, most of them, go without their names.
+    new = F.col("fold") == NEW
+    rows = store(trips.select(
+        F.when(~past, F.col("uuid")).alias("uuid"), "driver_uuid", F.coalesce("city_uuid", F.lit("")).alias("city_uuid"), "flag", F.hour("request_at").alias("hour"), F.weekday("request_at").alias("weekday"),
+        F.when(past, F.pmod(F.xxhash64("uuid"), F.lit(folds)).cast("int")).otherwise(NEW).alias("fold")), "trip-traits")
+    n, yes = rows.where(~new).agg(F.count("*"), F.sum("flag")).first()
     outcome = [F.col("uuid").alias("trip_uuid"), "driver_uuid", (F.col("flag") == 1).alias("cancelled")]
     if not n:
-        return trips.where(~past).select(*outcome, F.lit(None).cast("double").alias("probability"))
+        return rows.where(new).select(*outcome, F.lit(None).cast("double").alias("probability"))
     share = (yes + 0.5) / (n + 1)
-    rows = store(trips.select(
-        "uuid", "driver_uuid", F.coalesce("city_uuid", F.lit("")).alias("city_uuid"), "flag", F.hour("request_at").alias("hour"), F.weekday("request_at").alias("weekday"),
-        F.when(past, F.pmod(F.xxhash64("uuid"), F.lit(folds)).cast("int")).otherwise(NEW).alias("fold")), "trip-traits")
     described = rows
     for trait in TRAITS:
-        described = described.join(store(log_odds(rows.where(F.col("fold") != NEW), trait, "flag", share, prior), "trait-odds"), [trait, "fold"], "left")
+        described = described.join(store(log_odds(rows.where(~new), trait, "flag", share, prior), "trait-odds"), [trait, "fold"], "left")
+        if trait == "driver_uuid":
+            described = described.withColumn(trait, F.when(new, F.col(trait)))
     average = F.log(F.lit(share / (1 - share)))
     described = store(described.select("uuid", "driver_uuid", "flag", "fold", F.array(*(F.coalesce(f"{t}_odds", average) for t in TRAITS)).alias("odds")), "trip-odds")
     described = described.withColumn("features", array_to_vector("odds"))
-    model = LogisticRegression(labelCol="flag", regParam=1e-4).fit(described.where(F.col("fold") != NEW))
+    model = LogisticRegression(labelCol="flag", regParam=1e-4).fit(described.where(~new))
     chance = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), vector_to_array("probability")[1]))
-    return model.transform(described.where(F.col("fold") == NEW)).select(*outcome, chance.alias("probability"))
+    return model.transform(described.where(new)).select(*outcome, chance.alias("probability"))
 
 
 def trip_cancellation_forecast(spark: SparkSession, data_dir: str, start: str = "2017-01-01 00:00:00") -> DataFrame:
