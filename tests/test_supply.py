@@ -31,6 +31,21 @@ def test_members_active_lately(spark):
     assert got == [(1, 1, 1), (2, 2, 2), (3, 0, 2), (4, 0, 2), (5, 1, 1), (6, 0, 1), (7, 0, 1), (8, 0, 0), (9, 1, 1)]
 
 
+def test_days_without_change_are_filled_in_last(spark):
+    """Sixty years between two days of activity: no step after the filling shuffles or joins them."""
+    days = spark.createDataFrame([("x", "a", dt.date(1960, 1, 1)), ("x", "a", dt.date(2020, 1, 1))], "k string, m string, day date")
+    counts = S.active_over(days, "k", "m", "day", 28)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Generate explode(sequence") < plan.index("Window")
+    assert counts.count() == 21916 and counts.where("lately = 1").count() == 29 and counts.where("on_day = 1").count() == 2
+
+
+def test_cities_are_numbers_while_drivers_are_counted(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(S, "active_over", lambda days, key, *rest, count=S.active_over, **more: kinds.append(dict(days.dtypes)[key]) or count(days, key, *rest, **more))
+    assert S.city_active_drivers(spark, scale_dir("sf0.001")).count() > 0 and kinds == ["bigint"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_driver_shifts_match_sql(spark, scale):
     assert_same_rows(S.driver_shifts(spark, scale_dir(scale)), duck_for(scale_dir(scale)).execute(S.DRIVER_SHIFTS_SQL).df())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import to_local_time
 from wayfarer.plans.trips import LOCAL_REQUEST_TIME_SQL, dedupe_trips, without_test_drivers
-from wayfarer.sources import load_table
+from wayfarer.sources import load_table, store
 
 
 def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,15 @@ def city_peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame
     return peak.select("city_uuid", "city_name", "day", (-F.col("peak.load")).alias("peak_trips"), F.col("peak.at").alias("peak_at"))
 
 
-def active_over(days: DataFrame, key: str, member: str, day: str, length: int) -> DataFrame:
+def active_over(days: DataFrame, key: str, member: str, day: str, length: int, about: DataFrame | None = None) -> DataFrame:
     """For every calendar day from a key's first to its last, how many members were active on it and lately.
 
     ``days`` has one row for each key, member and day of activity. Returns ``key, day, on_day, lately``:
     the members active on the day, and on it or one of the ``length - 1`` days before, counted
     exactly. Each active day counts until the member's next one or until it is too old, so
     the spans of a member never overlap and a running sum of their begins and ends is the answer.
+    It holds until the next change, so the days between are filled in last, where no later step has to
+    hold them. ``about`` has one row for each key, whose other columns are added.
     """
     follow = F.lead(day).over(Window.partitionBy(key, member).orderBy(day))
     spans = days.select(key, F.col(day).alias("day"), F.least(F.date_add(day, length), follow).alias("until"))
@@ -63,10 +65,16 @@ def active_over(days: DataFrame, key: str, member: str, day: str, length: int) -
     end = F.struct(F.col("until").alias("day"), F.lit(-1).alias("change"), F.lit(0).alias("begun"))
     changes = spans.select(key, F.explode(F.array(begin, end)).alias("c")).groupBy(key, "c.day").agg(
         F.sum("c.change").alias("change"), F.sum("c.begun").alias("on_day"))
-    last = F.max(F.when(F.col("on_day") > 0, F.col("day")))
-    calendar = changes.groupBy(key).agg(F.min("day").alias("first"), last.alias("last")).select(key, F.explode(F.sequence("first", "last")).alias("day"))
-    lately = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy(key).orderBy("day"))
-    return calendar.join(changes, [key, "day"], "left").select(key, "day", F.coalesce("on_day", F.lit(0)).alias("on_day"), lately.alias("lately"))
+    by_day = Window.partitionBy(key).orderBy("day")
+    last = F.max(F.when(F.col("on_day") > 0, F.col("day"))).over(Window.partitionBy(key))
+    steps = changes.select(key, F.col("day").alias("since"), "on_day", F.sum("change").over(by_day).alias("lately"),
+                           F.date_sub(F.lead("day").over(by_day), 1).alias("until"), last.alias("last")).where("since <= last")
+    if about is not None:
+        steps = steps.join(about, key)
+    filled = steps.withColumn("day", F.explode(F.sequence("since", F.least("until", "last"))))
+    on_day = F.when(F.col("day") == F.col("since"), F.col("on_day")).otherwise(0)
+    more = [c for c in about.columns if c != key] if about is not None else []
+    return filled.select(key, *more, "day", on_day.alias("on_day"), "lately")
 
 
 def city_active_drivers(spark: SparkSession, data_dir: str, length: int = 28) -> DataFrame:
@@ -77,11 +85,12 @@ def city_active_drivers(spark: SparkSession, data_dir: str, length: int = 28) ->
     """
     trips = load_table(spark, data_dir, "trips").where("driver_uuid is not null and request_at is not null").select("driver_uuid", "city_uuid", "request_at")
     trips = without_test_drivers(trips, load_table(spark, data_dir, "driver"))
-    cities = _cities(spark, data_dir)
+    # A number for each city takes a fifth of its id's memory in every step.
+    cities = store(_cities(spark, data_dir).withColumn("city", F.monotonically_increasing_id()), "numbered-cities")
     day = F.to_date(to_local_time("request_at", "timezone")).alias("day")
-    active = trips.join(cities, "city_uuid").select("city_uuid", "driver_uuid", day).distinct()
-    counts = active_over(active, "city_uuid", "driver_uuid", "day", length)
-    return counts.join(cities, "city_uuid").select("city_uuid", "city_name", "day", F.col("on_day").alias("drivers_on_day"), F.col("lately").alias("active_drivers"))
+    active = trips.join(cities, "city_uuid").select("city", "driver_uuid", day).distinct()
+    counts = active_over(active, "city", "driver_uuid", "day", length, about=cities.drop("timezone"))
+    return counts.select("city_uuid", "city_name", "day", F.col("on_day").alias("drivers_on_day"), F.col("lately").alias("active_drivers"))
 
 
 def shifts(trips: DataFrame, driver: str = "driver_uuid", pause_hours: int = 4) -> DataFrame:
