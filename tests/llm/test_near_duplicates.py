@@ -2,9 +2,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wayfarer.llm import near_duplicates as nd
 from wayfarer.llm.mixing import mixed
+from wayfarer.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,3 +80,23 @@ def test_columns_of_any_name_survive(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, rows int, stays boolean, id int")
     assert sorted(map(tuple, nd.one_of_each(docs).collect())) == [rows[0], rows[2]]
     assert {tuple(r)[:6] for r in mixed(docs, source_col="_id").collect()} <= set(rows)
+
+
+def test_bins_are_shuffled_once_and_joined_with_nothing(spark, monkeypatch):
+    plans = []
+
+    def noted(edges):
+        plans.append(edges._jdf.queryExecution().sparkPlan().toString())
+        return connected_components(edges)
+
+    monkeypatch.setattr(nd, "connected_components", noted)
+    rows = spark.createDataFrame(list(made_up_texts(5).items()), "doc_id long, text string")
+    nd.near_duplicates(rows)
+    assert plans[0].count("Window [") == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
+
+
+def test_only_texts_of_groups_are_moved(spark):
+    docs = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+    members = spark.createDataFrame([(None,), (63,), (64,), (2999,)], "first_id long")
+    got = {r.doc_id for r in nd._likely_members(docs, members).collect()}
+    assert got >= {None, 63, 64, 2999} and len(got) < 10
