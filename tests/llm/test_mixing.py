@@ -1,7 +1,8 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from wayfarer.llm import mixing
 
@@ -52,3 +53,21 @@ def test_balance_keeps_both_totals():
     assert len(left) <= 2 and all(c in (0, 1) for k, c in enumerate(chance) if k not in left)
     assert sum(chance) == pytest.approx(1500, abs=1e-3)
     assert sum(c * s for c, s in zip(chance, size, strict=True)) == pytest.approx(0.3 * sum(size), rel=1e-5)
+
+
+@pytest.mark.parametrize("bits", [26, 6])
+def test_mix_moves_few_texts_and_takes_each_as_often_as_chosen(spark, monkeypatch, bits):
+    monkeypatch.setattr(mixing, "_PLACE_BITS", bits)
+    docs = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("a b").alias("text"),
+                                    F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"))
+    docs = docs.union(docs.where("doc_id < 5"))
+    chosen = {}
+    for x in mixing.mix_sources(docs).collect():
+        chosen[x.doc_id] = max(x.copies, chosen.get(x.doc_id, 0))
+    taken = spark.createDataFrame(list(chosen.items()), "doc_id long, copies int")
+    told, joined = (x.select("row.doc_id", "copies").collect() for x in mixing._told_copies(docs, "doc_id", taken))
+    told = [x for x in told if x.copies >= 0]
+    assert len(told) + len(joined) == 3004 and all(chosen[i] == n for i, n in told + joined)
+    assert len(joined) < 10 if bits == 26 else len(told) < 300
+    got = Counter(x.doc_id for x in mixing.mixed(docs).collect())
+    assert got == Counter({i: n * (2 if i in (1, 2, 3, 4) else 1) for i, n in chosen.items() if n})
